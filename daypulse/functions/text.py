@@ -4,29 +4,28 @@ City names arrive with trailing spaces, in upper case or with accents in
 decomposed Unicode form. Spark has no built-in Unicode normalisation, so the
 NFC step runs as an Arrow-batched pandas UDF. It is applied to the shop
 directory, never to the event logs, and is a one-line helper per batch.
+
+The UDF body is built inside a function so that it is shipped to executors by
+value and does not need this package installed on them.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fold(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
+def _name_folder():
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata
 
+        return values.map(lambda s: unicodedata.normalize("NFC", s).strip().lower(), na_action="ignore")
 
-@F.pandas_udf(T.StringType())
-def _normalized_text(values: pd.Series) -> pd.Series:
-    return values.map(_fold, na_action="ignore")
+    return F.pandas_udf(fold, T.StringType())
 
 
 def normalized_name(column: Column | str) -> Column:
     """NFC-normalised, trimmed, lower-cased form of a name; NULL stays NULL."""
-    return _normalized_text(F.col(column) if isinstance(column, str) else column)
+    return _name_folder()(F.col(column) if isinstance(column, str) else column)
