@@ -14,16 +14,8 @@ from pyspark.sql import types as T
 
 from daypulse.functions.calendar import calendar_columns, day_of
 from daypulse.operators import approx, profiles, quality, requests, segments
-from daypulse.operators.daily import (
-    activity_span,
-    daily_counts,
-    daily_counts_with_calendar,
-    daily_rollup,
-    filter_min_span,
-    filter_warmup,
-    pay_series,
-    with_activity_span,
-)
+from daypulse.operators import daily
+from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
 from daypulse.operators.lags import calendar_lags
 from daypulse.plans import export, features
@@ -61,7 +53,7 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _rollup(spark: SparkSession, base: str) -> DataFrame:
-    return daily_rollup(_pay(spark, base), _view(spark, base))
+    return daily.daily_rollup(_pay(spark, base), _view(spark, base))
 
 
 def _pay_series(spark: SparkSession, base: str) -> DataFrame:
@@ -100,7 +92,7 @@ def daily_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return daily_counts_with_calendar(_view(spark, base))
 
 
-def daily_rollup_table(spark: SparkSession, base: str) -> DataFrame:
+def daily_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Write the combined daily series once and return the saved table.
 
     Later jobs read this table instead of the raw logs.
@@ -110,27 +102,27 @@ def daily_rollup_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def activity_span_table(spark: SparkSession, base: str) -> DataFrame:
+def activity_span(spark: SparkSession, base: str) -> DataFrame:
     """First and last payment day per shop and the days between."""
-    return activity_span(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"))
+    return daily.activity_span(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"))
 
 
-def filter_min_span_table(spark: SparkSession, base: str, days: int = 15) -> DataFrame:
+def filter_min_span(spark: SparkSession, base: str, days: int = 15) -> DataFrame:
     """Shops whose payment history spans more than ``days`` days."""
-    spans = activity_span_table(spark, base)
-    return filter_min_span(spans, days).select("shop_id", "first_date", "last_date")
+    spans = activity_span(spark, base)
+    return daily.filter_min_span(spans, days).select("shop_id", "first_date", "last_date")
 
 
-def filter_warmup_table(spark: SparkSession, base: str, days: int = 15) -> DataFrame:
+def filter_warmup(spark: SparkSession, base: str, days: int = 15) -> DataFrame:
     """Payment days more than ``days`` days after each shop's first payment."""
     series = with_activity_span(_pay_series(spark, base), value="nevents")
-    return filter_warmup(series, days).select("shop_id", "date", "nevents", "first_date")
+    return daily.filter_warmup(series, days).select("shop_id", "date", "nevents", "first_date")
 
 
 def join_activity_span(spark: SparkSession, base: str, days: int = 15) -> DataFrame:
     """Daily payments with each shop's span, for shops spanning more than ``days``."""
     series = with_activity_span(_pay_series(spark, base), value="nevents")
-    return filter_min_span(series, days).select("shop_id", "date", "nevents", "first_date", "last_date")
+    return daily.filter_min_span(series, days).select("shop_id", "date", "nevents", "first_date", "last_date")
 
 
 def join_dimension(spark: SparkSession, base: str) -> DataFrame:

@@ -24,13 +24,16 @@ from pyspark.sql import types as T
 FORMATS = ("csv", "parquet")
 MODES = ("errorifexists", "overwrite", "append")
 
-# Text written for NULL in CSV output; it cannot be confused with a real value
-# because real strings are always quoted.
+# NULL is written as an unquoted empty field and an empty string as "", so the
+# two stay apart in the file; other values are quoted only when they need it.
+# On reading, the parser hands unquoted
+# empty fields over as CSV_READ_NULL, a NUL character no text value contains,
+# which Spark then turns into NULL; a quoted "" stays an empty string.
 CSV_NULL = ""
+CSV_READ_NULL = "\u0000"
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "nullValue": CSV_NULL,
     "emptyValue": '""',
@@ -43,7 +46,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
-    "nullValue": CSV_NULL,
+    "nullValue": CSV_READ_NULL,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
