@@ -18,10 +18,11 @@ from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
 from daypulse.operators.lags import calendar_lags
-from daypulse.plans import export, features
+from daypulse.plans import export, features, forecast
 from daypulse.sources import tables
 from daypulse.sources.sinks import check_format, read_table_back, write_table
 from daypulse.sources.workspace import fresh_path
+from daypulse.streaming import counts as stream_counts
 
 # Declared schema of the saved daily payment counts.
 DAILY_COUNT_SCHEMA = T.StructType(
@@ -420,3 +421,52 @@ def approx_top_shops(spark: SparkSession, base: str) -> DataFrame:
     return approx.heavy_hitters(keys, 0.01, 0.001).select(
         F.col("key").alias("shop_id"), F.col("estimate").alias("pay_est")
     )
+
+
+# --- forecasting -------------------------------------------------------------------
+
+# First day scored by the payment regression; earlier days train it.
+FORECAST_SPLIT = "2024-05-01"
+
+
+def naive_forecast_error(spark: SparkSession, base: str) -> DataFrame:
+    """Per shop, the error of yesterday's and last week's payments as forecasts."""
+    return forecast.naive_errors(_rollup(spark, base))
+
+
+def pay_forecast_regression(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted payments for strict feature rows from the split day on."""
+    return forecast.train_and_score(features_strict(spark, base), FORECAST_SPLIT)
+
+
+def multi_step_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each shop's payments for the 14 days after its last payment day."""
+    return forecast.recursive_forecast(_rollup(spark, base), 14)
+
+
+# --- streaming ---------------------------------------------------------------------
+
+
+def stream_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Daily counts kept by a streaming job over both logs, read after it caught up."""
+    out = fresh_path(spark, "stream_daily_counts")
+    pay, view = tables.table_path(base, tables.PAY), tables.table_path(base, tables.VIEW)
+    stream_counts.await_all(stream_counts.start_daily_counts(spark, pay, view, out))
+    return stream_counts.current_counts(spark, out)
+
+
+def stream_counts_on_time(spark: SparkSession, base: str, hours: float = 48) -> DataFrame:
+    """Streaming daily counts of rows received within ``hours`` of their event time."""
+    out = fresh_path(spark, "stream_counts_on_time")
+    pay, view = tables.table_path(base, tables.PAY), tables.table_path(base, tables.VIEW)
+    stream_counts.await_all(stream_counts.start_daily_counts(spark, pay, view, out, on_time_hours=hours))
+    return stream_counts.current_counts(spark, out)
+
+
+def stream_features_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Strict features kept current by a streaming job, read after it caught up."""
+    out = fresh_path(spark, "stream_features_strict")
+    pay, view = tables.table_path(base, tables.PAY), tables.table_path(base, tables.VIEW)
+    queries = stream_counts.start_daily_counts(spark, pay, view, out, shops=_shops(spark, base))
+    stream_counts.await_all(queries)
+    return stream_counts.current_features(spark, out)
