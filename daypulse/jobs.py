@@ -18,7 +18,7 @@ from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
 from daypulse.operators.lags import calendar_lags
-from daypulse.plans import export, features, forecast
+from daypulse.plans import export, features, forecast, incremental
 from daypulse.sources import tables
 from daypulse.sources.sinks import check_format, read_table_back, write_table
 from daypulse.sources.workspace import fresh_path
@@ -470,3 +470,25 @@ def stream_features_strict(spark: SparkSession, base: str) -> DataFrame:
     queries = stream_counts.start_daily_counts(spark, pay, view, out, shops=_shops(spark, base))
     stream_counts.await_all(queries)
     return stream_counts.current_features(spark, out)
+
+
+# --- incremental -------------------------------------------------------------------
+
+
+def incremental_rollup_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Replay every arrival day as a batch into the rollup table, one run per month."""
+    pay, view = _pay(spark, base), _view(spark, base)
+    table = fresh_path(spark, "rollup_deltas")
+    for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "month"):
+        incremental.merge_arrivals(pay, view, table, run)
+    return incremental.rollup_as_of(spark, table)
+
+
+def incremental_features_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Replay every arrival day as a batch, upserting strict feature rows per quarter of arrivals."""
+    pay, view, shops = _pay(spark, base), _view(spark, base), _shops(spark, base)
+    rollup_table = fresh_path(spark, "rollup_deltas")
+    feature_table = fresh_path(spark, "feature_upserts")
+    for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "quarter"):
+        incremental.upsert_features(spark, pay, view, shops, rollup_table, feature_table, run)
+    return incremental.current_features(spark, feature_table)
