@@ -177,7 +177,7 @@ def features_strict(spark: SparkSession, base: str) -> DataFrame:
 
 
 def features_strict_legacy_labels(spark: SparkSession, base: str) -> DataFrame:
-    """The strict table with lag suffixes 6 to 9 laid out as the original job wrote them."""
+    """The strict table in the legacy layout, where lag suffixes 6 to 9 hold offsets 7, 8, 9 and 6."""
     return features.features_from_inputs(tables.load_inputs(spark, base), features.STRICT, labels="legacy")
 
 

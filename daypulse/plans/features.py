@@ -50,7 +50,7 @@ class FeatureSpec:
 STRICT = FeatureSpec()
 ZERO_FILL = FeatureSpec(min_span=120, warmup=90, missing="zero", same_day_column="nevents")
 
-# Offsets held by the lag suffixes 6, 7, 8 and 9 in the original job's layout:
+# Offsets held by the lag suffixes 6, 7, 8 and 9 in the legacy feature layout:
 # suffix 6 holds 7 days back, 7 holds 8, 8 holds 9 and 9 holds 6.
 LEGACY_SUFFIX_OFFSETS = {6: 7, 7: 8, 8: 9, 9: 6}
 
