@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daypulse.functions.calendar import calendar_columns, day_of
+from daypulse.functions.calendar import (
+    calendar_columns,
+    day_of,
+    days_before,
+    days_between,
+    iso_date,
+    same_day,
+    weekday_name,
+)
 from daypulse.operators import approx, profiles, quality, requests, segments
 from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
@@ -238,7 +246,7 @@ def sink_parquet(spark: SparkSession, base: str) -> DataFrame:
     return export.save_parquet(spark, features_zero_fill(spark, base), out, export.ZERO_FILL_SCHEMA)
 
 
-def sink_dispatch(spark: SparkSession, base: str, fmt: str = "csv") -> DataFrame:
+def sink_dispatch(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Daily payments written in the format named by ``fmt`` and read back."""
     check_format(fmt)
     table = daily_counts(_pay(spark, base)).select("shop_id", F.col("event_date").alias("date"), "nevents")
@@ -492,3 +500,97 @@ def incremental_features_upsert(spark: SparkSession, base: str) -> DataFrame:
     for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "quarter"):
         incremental.upsert_features(spark, pay, view, shops, rollup_table, feature_table, run)
     return incremental.current_features(spark, feature_table)
+
+
+# --- building blocks as jobs ---------------------------------------------------------
+
+
+def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """The payment log as stored, with the schema its files declare."""
+    return _pay(spark, base)
+
+
+def sink_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Daily payment counts written as one CSV file with a header and read back."""
+    return sink_dispatch(spark, base, "csv")
+
+
+def rename_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Activity spans whose aggregate columns get names instead of Spark's defaults."""
+    spans = _pay_series(spark, base).groupBy("shop_id").agg(F.min("date"), F.max("date"))
+    return daily.rename_columns(spans, {"min(date)": "first_date", "max(date)": "last_date"})
+
+
+def feature_layout(spark: SparkSession, base: str) -> DataFrame:
+    """The strict table laid out in the legacy column order of lags 6 to 9."""
+    return features_strict_legacy_labels(spark, base)
+
+
+def materialize_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """The daily rollup saved to the checkpoint folder, for reuse by several jobs."""
+    return daily.materialize(_rollup(spark, base))
+
+
+def _pay_times(spark: SparkSession, base: str, name: str, value) -> DataFrame:
+    pay = _pay(spark, base)
+    return pay.select("shop_id", "timestamp", value(day_of(pay, "timestamp")).alias(name))
+
+
+def fn_month(spark: SparkSession, base: str) -> DataFrame:
+    """Month (1 to 12) of every payment's day."""
+    return _pay_times(spark, base, "month", F.month)
+
+
+def fn_dayofmonth(spark: SparkSession, base: str) -> DataFrame:
+    """Day of month of every payment's day."""
+    return _pay_times(spark, base, "day", F.dayofmonth)
+
+
+def fn_year(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar year of every payment's day."""
+    return _pay_times(spark, base, "year", F.year)
+
+
+def fn_weekday_name(spark: SparkSession, base: str) -> DataFrame:
+    """Full English weekday name of every payment's day."""
+    return _pay_times(spark, base, "DoW", weekday_name)
+
+
+def fn_iso_date(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment's day as a yyyy-MM-dd string."""
+    return _pay_times(spark, base, "date", iso_date)
+
+
+def fn_datediff(spark: SparkSession, base: str) -> DataFrame:
+    """Whole days between each shop's first and last payment day."""
+    spans = rename_columns(spark, base)
+    return spans.withColumn("days", days_between("last_date", "first_date"))
+
+
+def fn_date_sub(spark: SparkSession, base: str) -> DataFrame:
+    """Each payment day with the days 1, 7 and 14 days before it."""
+    return _pay_series(spark, base).select(
+        "shop_id",
+        "date",
+        days_before("date", 1).alias("day_before"),
+        days_before("date", 7).alias("week_before"),
+        days_before("date", 14).alias("two_weeks_before"),
+    )
+
+
+def fn_date_string_compare(spark: SparkSession, base: str) -> DataFrame:
+    """Per request: does a daily payment row, dated by ISO string, fall on the requested day."""
+    counts = daily_counts_with_calendar(_pay(spark, base)).where(F.col("shop_id").isNotNull()).select(
+        "shop_id", F.col("date").alias("iso_day")
+    )
+    hits = (
+        _requests(spark, base)
+        .alias("q")
+        .join(counts.alias("c"), (F.col("q.shop_id") == F.col("c.shop_id")) & same_day(F.col("c.iso_day"), F.col("q.day")), "left_semi")
+        .select("request_id", F.lit(True).alias("matched"))
+    )
+    return (
+        _requests(spark, base)
+        .join(hits, "request_id", "left")
+        .select("request_id", "shop_id", "day", F.coalesce("matched", F.lit(False)).alias("matched"))
+    )

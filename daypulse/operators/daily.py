@@ -129,3 +129,23 @@ def filter_min_span(spans: DataFrame, days: int) -> DataFrame:
 def filter_warmup(series: DataFrame, days: int) -> DataFrame:
     """Keep days more than ``days`` after the shop's first payment (strictly)."""
     return series.where(past_warmup(days))
+
+
+def rename_columns(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Rename columns by a mapping; every source column must exist."""
+    missing = [c for c in names if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot rename missing columns {missing}")
+    return df.withColumnsRenamed(names)
+
+
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from there.
+
+    Later jobs read the saved rows instead of recomputing the lineage, and a
+    lost executor costs a re-read, not a recomputation. ``partitions`` caps the
+    partition count first (``coalesce``, no shuffle).
+    """
+    if partitions is not None:
+        df = df.coalesce(partitions)
+    return df.checkpoint(eager=True)
