@@ -484,10 +484,10 @@ def stream_features_strict(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incremental_rollup_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Replay every arrival day as a batch into the rollup table, one run per month."""
+    """Replay every arrival day as a batch into the rollup table, one run per quarter."""
     pay, view = _pay(spark, base), _view(spark, base)
     table = fresh_path(spark, "rollup_deltas")
-    for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "month"):
+    for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "quarter"):
         incremental.merge_arrivals(pay, view, table, run)
     return incremental.rollup_as_of(spark, table)
 

@@ -83,8 +83,9 @@ def save_parquet(spark: SparkSession, table: DataFrame, output: str, schema: T.S
 def save_by_month(spark: SparkSession, features: DataFrame, output: str) -> DataFrame:
     """Write Parquet with one folder per ``(year, month)`` and read it all back.
 
-    Tasks write in parallel; rows are sorted by month inside each task so a
-    task holds one open file at a time.
+    Tasks write in parallel; rows are rebalanced by month first, so a busy
+    month is split over several tasks and a quiet one does not leave a file
+    per task.
     """
     write_table(features, output, "parquet", single_file=False, partition_by=MONTH_COLUMNS)
     return read_table_back(spark, output, "parquet", STRICT_SCHEMA)

@@ -40,18 +40,25 @@ def arrival_days(pay: DataFrame, view: DataFrame) -> list[str]:
         .union(view.select(F.to_date("received_at").alias("d")))
         .where(F.col("d").isNotNull())
         .distinct()
-        .orderBy("d")
     )
-    return [r.d.isoformat() for r in days.toLocalIterator()]
+    return sorted(r.d.isoformat() for r in days.collect())
 
 
 def _batch_rows(pay: DataFrame, view: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Counted rows of both logs received on ``days``.
+
+    The range test on ``received_at`` reaches the Parquet scan, so logs stored
+    in arrival order skip the row groups of other days.
+    """
     day_list = [F.lit(d).cast("date") for d in days]
+    first = F.lit(min(days)).cast("timestamp_ntz")
+    after = F.date_add(F.lit(max(days)).cast("date"), 1).cast("timestamp_ntz")
+    in_range = (F.col("received_at") >= first) & (F.col("received_at") < after)
     tagged = pay.select("shop_id", "timestamp", "received_at", F.lit(True).alias("is_pay")).unionByName(
         view.select("shop_id", "timestamp", "received_at", F.lit(False).alias("is_pay"))
     )
     return tagged.where(
-        F.to_date("received_at").isin(day_list) & F.col("shop_id").isNotNull() & F.col("timestamp").isNotNull()
+        in_range & F.to_date("received_at").isin(day_list) & F.col("shop_id").isNotNull() & F.col("timestamp").isNotNull()
     ).select(F.to_date("received_at").alias(ARRIVAL), "shop_id", F.to_date("timestamp").alias("date"), "is_pay")
 
 
@@ -66,7 +73,7 @@ def merge_arrivals(pay: DataFrame, view: DataFrame, table: str, days: Sequence[s
         )
     )
     (
-        deltas.repartition(ARRIVAL)
+        deltas.hint("rebalance", ARRIVAL)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ARRIVAL)

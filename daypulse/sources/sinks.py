@@ -78,7 +78,9 @@ def _writer(df: DataFrame, fmt: str, single_file: bool, partition_by: Sequence[s
     if single_file:
         df = df.repartition(1)
     elif partition_by:
-        df = df.sortWithinPartitions(*partition_by)
+        # AQE splits large partition values over several tasks and merges
+        # small ones, so each folder gets a few well-sized files.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt)
     if fmt == "csv":
         w = w.options(**CSV_WRITE_OPTIONS)
@@ -151,7 +153,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Other partitions' files are left untouched (dynamic partition overwrite).
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
