@@ -594,3 +594,16 @@ def fn_date_string_compare(spark: SparkSession, base: str) -> DataFrame:
         .join(hits, "request_id", "left")
         .select("request_id", "shop_id", "day", F.coalesce("matched", F.lit(False)).alias("matched"))
     )
+
+
+# --- added reports ---------------------------------------------------------------------
+
+
+def weekly_distinct_payers(spark: SparkSession, base: str) -> DataFrame:
+    """Payments and estimated distinct payers per shop and ISO week, from daily sketches."""
+    return approx.weekly_distinct_payers(approx.daily_payer_sketches(_pay_rows(spark, base)))
+
+
+def shop_day_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Payment days at least double or at most half their four-week same-weekday level."""
+    return profiles.weekday_anomalies(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"))

@@ -35,6 +35,31 @@ def approx_distinct_per_day(pay_rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
     )
 
 
+def daily_payer_sketches(pay_rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of paying users per shop and day, plus exact payments.
+
+    Stored sketches can be unioned later into estimates for any set of days
+    without reading the log again.
+    """
+    return pay_rows.groupBy(KEY, "date").agg(
+        F.count(F.lit(1)).alias("pay_events"), F.hll_sketch_agg("user_id", lg_k).alias("payers_sketch")
+    )
+
+
+def weekly_distinct_payers(sketches: DataFrame) -> DataFrame:
+    """Payments and estimated distinct payers per shop and ISO week, from daily sketches."""
+    return (
+        sketches.groupBy(
+            KEY,
+            F.extract(F.lit("YEAROFWEEK"), F.col("date")).cast("int").alias("iso_year"),
+            F.weekofyear("date").alias("iso_week"),
+        )
+        .agg(F.sum("pay_events").alias("pay_events"), F.hll_union_agg("payers_sketch").alias("_sketch"))
+        .withColumn("payers_est", F.hll_sketch_estimate("_sketch"))
+        .drop("_sketch")
+    )
+
+
 def daily_pay_quantiles(pay_series: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Active days and approximate median and 90th percentile of daily payments per shop."""
     q = F.percentile_approx("nevents", [0.5, 0.9], accuracy)

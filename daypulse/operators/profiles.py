@@ -162,3 +162,24 @@ def distinct_payers(pay_rows: DataFrame) -> DataFrame:
     return pay_rows.groupBy(KEY, "date").agg(
         F.count(F.lit(1)).alias("pay_events"), F.countDistinct("user_id").alias("payers")
     )
+
+
+def weekday_anomalies(rollup: DataFrame, weeks: int = 4, high: float = 2.0, low: float = 0.5) -> DataFrame:
+    """Payment days far from the same weekday's level over the previous weeks.
+
+    The baseline of day ``d`` is the mean payments on ``d - 7``, ``d - 14``,
+    ... ``d - 7 * weeks``, days without payments counting as 0. Days whose
+    baseline is positive and whose ratio to it is at least ``high`` or at most
+    ``low`` are returned. The window is keyed by shop and weekday, so every
+    row of its range frame is a same-weekday day.
+    """
+    dn = day_number("date")
+    same_weekday = Window.partitionBy(KEY, F.dayofweek("date")).orderBy(dn).rangeBetween(-7 * weeks, -7)
+    baseline = F.coalesce(F.sum("pay_events").over(same_weekday), F.lit(0)) / F.lit(float(weeks))
+    scored = (
+        pay_days(rollup)
+        .select(KEY, "date", "pay_events", baseline.alias("weekday_baseline"))
+        .where(F.col("weekday_baseline") > 0)
+        .withColumn("ratio", F.col("pay_events") / F.col("weekday_baseline"))
+    )
+    return scored.where((F.col("ratio") >= high) | (F.col("ratio") <= low))

@@ -79,3 +79,21 @@ def test_sample_is_reproducible_and_near_its_fraction(spark):
     assert first == again
     assert abs(m - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
     assert all(rows[r] >= c for r, c in first.items())
+
+
+def test_weekly_payers_from_unioned_daily_sketches(spark):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    est = jobs.weekly_distinct_payers(spark, base)
+    rows = jobs._pay_rows(spark, base)
+    exact = rows.groupBy(
+        "shop_id",
+        F.extract(F.lit("YEAROFWEEK"), F.col("date")).cast("int").alias("iso_year"),
+        F.weekofyear("date").alias("iso_week"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("payers"))
+    joined = est.join(exact, ["shop_id", "iso_year", "iso_week"], "full_outer").collect()
+    assert all(r.payers_est is not None and r.payers is not None and r.pay_events == r.n for r in joined)
+    close = sum(abs(r.payers_est - r.payers) <= 0.05 * r.payers for r in joined)
+    assert close >= 0.95 * len(joined)
+    assert all(abs(r.payers_est - r.payers) <= max(0.15 * r.payers, 2) for r in joined)
