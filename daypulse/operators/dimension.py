@@ -19,8 +19,9 @@ from daypulse.sources.tables import SHOP_ATTRIBUTES
 
 KEY = "shop_id"
 
-# Largest directory, in rows, that is broadcast to every task (~200 bytes each).
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest directory, in rows, that is broadcast to every executor; rows are
+# about 200 bytes, so the bound keeps a broadcast near 100 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -32,9 +33,14 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven below the bound."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, bounded_by: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if its size is proven below the bound.
+
+    ``bounded_by`` is a frame with at least as many rows as ``df`` (such as the
+    table ``df`` was derived from by projection and ``distinct``), counted
+    instead of ``df`` so the check does not evaluate ``df`` twice.
+    """
+    return F.broadcast(df) if fits_broadcast(df if bounded_by is None else bounded_by, max_rows) else df
 
 
 def attach_attributes(

@@ -62,7 +62,8 @@ def check_format(fmt: str) -> str:
     return fmt
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path object on it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -70,7 +71,7 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
@@ -121,8 +122,8 @@ def write_table(
         return path
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
     _writer(df, fmt, single_file, partition_by, compression).mode("errorifexists").save(staging)
-    fs, target = _fs(spark, path)
-    _, staged = _fs(spark, staging)
+    fs, target = hadoop_path(spark, path)
+    _, staged = hadoop_path(spark, staging)
     if fs.exists(target) or not fs.rename(staged, target):
         fs.delete(staged, True)
         raise FileExistsError(f"output path appeared while writing: {path}")

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
-from daypulse.sources.sinks import _fs
+from daypulse.sources.sinks import hadoop_path
 from daypulse.sources.tables import EVENT_SCHEMA
 from daypulse.streaming.changelog import latest_groups, latest_rows, write_batch
 
@@ -40,7 +40,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from compare import data_dir
 from daypulse.operators.daily import daily_rollup
 from daypulse.operators.lags import calendar_lags
@@ -10,7 +13,11 @@ from daypulse.plans.features import STRICT, features_from_inputs
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_feature_plan_is_jvm_only_with_one_window(spark):
