@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
-from daypulse.streaming.changelog import latest_groups, write_batch
+from daypulse.streaming.changelog import compact_groups, latest_groups, write_batch
 
 ARRIVAL = "arrival_day"
 KEY = ("shop_id", "date")
@@ -106,8 +106,12 @@ def upsert_features(
     rollup_table: str,
     feature_table: str,
     days: Sequence[str],
+    compact: bool = False,
 ) -> None:
-    """Apply the batches of ``days`` to the rollup, then replace touched shops' feature rows."""
+    """Apply the batches of ``days`` to the rollup, then replace touched shops' feature rows.
+
+    ``compact`` also snapshots the feature table, so later reads start there.
+    """
     merge_arrivals(pay, view, rollup_table, days)
     last = max(days)
     touched = _batch_rows(pay, view, days).select("shop_id").distinct()
@@ -115,6 +119,8 @@ def upsert_features(
     batch_id = _batch_id(last)
     write_batch(build_features(rollup, shops, STRICT), f"{feature_table}/rows", batch_id)
     write_batch(touched, f"{feature_table}/shops", batch_id)
+    if compact:
+        compact_groups(spark, f"{feature_table}/rows", f"{feature_table}/shops", "shop_id", batch_id)
 
 
 def current_features(spark: SparkSession, feature_table: str) -> DataFrame:

@@ -24,7 +24,7 @@ from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
 from daypulse.sources.sinks import hadoop_path
 from daypulse.sources.tables import EVENT_SCHEMA
-from daypulse.streaming.changelog import latest_groups, latest_rows, write_batch
+from daypulse.streaming.changelog import compact_groups, compact_rows, latest_groups, latest_rows, write_batch
 
 KEY = ("shop_id", "date")
 COUNTS = ("pay_events", "view_events")
@@ -94,11 +94,14 @@ def start_daily_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     shops: DataFrame | None = None,
+    compact_every: int = 100,
 ) -> list[StreamingQuery]:
     """Start the counting job; with ``shops`` it also keeps strict features current.
 
     With ``available_now`` the queries process every file present and stop;
-    otherwise they keep running every few seconds until stopped.
+    otherwise they keep running every few seconds until stopped. Every
+    ``compact_every`` batches the output change logs are snapshotted, so the
+    work per batch does not grow with the number of batches.
     """
     paths = _paths(output)
     pay = read_log_stream(spark, pay_path, max_files_per_trigger)
@@ -113,6 +116,10 @@ def start_daily_counts(
             rollup = latest_rows(spark, paths["counts"], KEY, COUNTS).join(touched, "shop_id", "left_semi")
             write_batch(build_features(rollup, shops, STRICT), paths["features"], batch_id)
             write_batch(touched, paths["replaced"], batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_rows(spark, paths["counts"], KEY, COUNTS, batch_id)
+            if shops is not None:
+                compact_groups(spark, paths["features"], paths["replaced"], "shop_id", batch_id)
         batch.unpersist()
 
     def trigger(writer):

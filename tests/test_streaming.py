@@ -94,3 +94,21 @@ def test_on_time_counts_set_late_rows_aside(spark):
     assert counts == {(1, dt.date(2024, 3, 1)): (2, 1)}
     late = sorted((r.source, r.shop_id) for r in stream_counts.late_rows(spark, out).collect())
     assert late == [("pay", 1), ("pay", 2)]
+
+
+def test_snapshots_keep_results_equal(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pay_rows, view_rows = events(STRICT_PAY, 1), events(STRICT_VIEW, 101)
+    pay_dir = land(spark, pay_rows, os.path.join(work, "pay"), 5)
+    view_dir = land(spark, view_rows, os.path.join(work, "view"), 5)
+    pay, view, shops = frames(spark, STRICT_PAY, STRICT_VIEW, STRICT_SHOPS)
+    out = os.path.join(work, "out")
+    queries = stream_counts.start_daily_counts(
+        spark, pay_dir, view_dir, out, max_files_per_trigger=1, shops=shops, compact_every=2
+    )
+    stream_counts.await_all(queries)
+    assert os.path.isdir(os.path.join(out, "daily_counts_snapshots"))
+    assert os.path.isdir(os.path.join(out, "feature_rows_snapshots"))
+    expected = build_features(daily_rollup(pay, view), shops, STRICT)
+    assert spark_rows(stream_counts.current_features(spark, out)) == spark_rows(expected)
+    assert spark_rows(stream_counts.current_counts(spark, out)) == spark_rows(daily_rollup(pay, view))
