@@ -44,3 +44,30 @@ def test_window_lags_match_brute_force(spark, series, missing):
     df = spark.createDataFrame(rows, "shop_id bigint, date date, pay_events bigint, view_events bigint")
     got = {tuple(r) for r in calendar_lags(df, lags=lags, missing=missing).collect()}
     assert got == brute(series, lags, missing)
+
+
+def test_results_ignore_input_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from compare import data_dir, spark_rows
+    from daypulse.operators.daily import daily_rollup
+    from daypulse.plans.features import STRICT, ZERO_FILL, build_features
+    from daypulse.sources.tables import load_inputs
+
+    inputs = load_inputs(spark, data_dir("odd"))
+    shuffled = [df.repartition(13).orderBy(F.rand(3)) for df in (inputs.pay, inputs.view)]
+    for spec, shops in ((STRICT, inputs.shops), (ZERO_FILL, None)):
+        plain = build_features(daily_rollup(inputs.pay, inputs.view), shops, spec)
+        moved = build_features(daily_rollup(*shuffled), None if shops is None else shops.repartition(5), spec)
+        assert spark_rows(plain) == spark_rows(moved)
+
+
+def test_feature_tables_are_not_empty_on_samples(spark):
+    from compare import data_dir
+    from daypulse import jobs
+
+    for scale in ("sf0.001", "sf0.01"):
+        base = data_dir(scale)
+        assert jobs.features_strict(spark, base).count() > 0
+        assert jobs.features_zero_fill(spark, base).count() > 0
+        assert jobs.request_features(spark, base).where("complete").count() > 0
