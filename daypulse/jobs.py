@@ -46,19 +46,19 @@ EVENT_PERIOD = ("2023-01-01 00:00:00", "2024-06-30 23:59:59")
 
 
 def _pay(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.PAY)
+    return tables.read_declared(spark, base, tables.PAY)
 
 
 def _view(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.VIEW)
+    return tables.read_declared(spark, base, tables.VIEW)
 
 
 def _shops(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.SHOPS)
+    return tables.read_declared(spark, base, tables.SHOPS)
 
 
 def _requests(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.REQUESTS)
+    return tables.read_declared(spark, base, tables.REQUESTS)
 
 
 def _rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _pay_series(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Bind the three job inputs, check their columns, count their rows."""
-    return tables.input_row_counts(tables.load_inputs(spark, base))
+    return tables.input_row_counts(tables.load_inputs(spark, base, check=True))
 
 
 def read_pay_events(spark: SparkSession, base: str) -> DataFrame:
@@ -507,7 +507,7 @@ def incremental_features_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
     """The payment log as stored, with the schema its files declare."""
-    return _pay(spark, base)
+    return tables.read_table(spark, base, tables.PAY)
 
 
 def sink_csv(spark: SparkSession, base: str) -> DataFrame:

@@ -64,6 +64,20 @@ SHOP_SCHEMA = T.StructType(
 )
 
 
+# Declared types of the feature requests.
+REQUEST_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+    ]
+)
+
+# Declared schema of each input table.
+DECLARED = {PAY: EVENT_SCHEMA, VIEW: EVENT_SCHEMA, SHOPS: SHOP_SCHEMA, REQUESTS: REQUEST_SCHEMA}
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``."""
     return os.path.join(base, f"{name}.parquet")
@@ -74,6 +88,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_declared(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one input table with its declared schema, binding columns by name.
+
+    No schema inference runs (it costs a Spark job per table), and types are
+    fixed whatever the files say; use :func:`load_inputs` with ``check=True``
+    where a missing column must fail instead of reading as NULL.
+    """
+    return spark.read.schema(DECLARED[name]).parquet(table_path(base, name))
+
+
 def require_columns(df: DataFrame, table: str, columns) -> DataFrame:
     """Fail with a message naming the table and column if one is missing."""
     present = set(df.columns)
@@ -92,8 +116,15 @@ class JobInputs:
     shops: DataFrame
 
 
-def load_inputs(spark: SparkSession, base: str) -> JobInputs:
-    """Bind the payment, view and shop tables and check their columns."""
+def load_inputs(spark: SparkSession, base: str, *, check: bool = False) -> JobInputs:
+    """Bind the payment, view and shop tables.
+
+    By default they are read with their declared schemas. ``check=True``
+    reads each file's own schema instead and fails, naming the table and the
+    column, when a needed column is missing.
+    """
+    if not check:
+        return JobInputs(*(read_declared(spark, base, name) for name in (PAY, VIEW, SHOPS)))
     pay = require_columns(read_table(spark, base, PAY), PAY, EVENT_COLUMNS)
     view = require_columns(read_table(spark, base, VIEW), VIEW, EVENT_COLUMNS)
     shops = require_columns(
