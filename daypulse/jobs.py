@@ -607,3 +607,8 @@ def weekly_distinct_payers(spark: SparkSession, base: str) -> DataFrame:
 def shop_day_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Payment days at least double or at most half their four-week same-weekday level."""
     return profiles.weekday_anomalies(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"))
+
+
+def repeat_payer_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per shop and month, the share of paying users who paid on two or more days."""
+    return profiles.repeat_payers(_pay_rows(spark, base))

@@ -183,3 +183,23 @@ def weekday_anomalies(rollup: DataFrame, weeks: int = 4, high: float = 2.0, low:
         .withColumn("ratio", F.col("pay_events") / F.col("weekday_baseline"))
     )
     return scored.where((F.col("ratio") >= high) | (F.col("ratio") <= low))
+
+
+def repeat_payers(pay_rows: DataFrame) -> DataFrame:
+    """Per shop and month: paying users, those paying on two or more days, and their share.
+
+    ``pay_rows`` holds ``shop_id, date, user_id``; NULL users are not counted.
+    The first aggregation is keyed by user as well, so a busy shop's month is
+    spread over many tasks before the per-month totals.
+    """
+    month = [F.year("date").alias("year"), F.month("date").alias("month")]
+    per_user = (
+        pay_rows.where(F.col("user_id").isNotNull())
+        .groupBy(KEY, *month, "user_id")
+        .agg(F.countDistinct("date").alias("days"))
+    )
+    return (
+        per_user.groupBy(KEY, "year", "month")
+        .agg(F.count(F.lit(1)).alias("payers"), F.count(F.when(F.col("days") >= 2, 1)).alias("repeat_payers"))
+        .withColumn("repeat_share", F.col("repeat_payers") / F.col("payers"))
+    )
