@@ -110,3 +110,24 @@ def test_recursive_forecast_matches_a_python_recursion(spark):
         rows = sorted((r for r in got if r.shop_id == shop), key=lambda r: r.step)
         assert [r.date for r in rows] == [end + dt.timedelta(days=s) for s in range(1, 15)]
         assert np.allclose([r.forecast for r in rows], history[14:], rtol=1e-9, atol=1e-9)
+
+
+def test_day_of_accepts_every_time_type(spark):
+    from daypulse.functions.calendar import day_of
+
+    # Made-up times, one malformed string among them.
+    df = spark.createDataFrame(
+        [("2024-02-29 23:59:59", "2024-02-29", "not a time")],
+        "ntz string, d string, bad string",
+    ).select(
+        F.col("ntz").cast("timestamp_ntz").alias("ntz"),
+        F.col("ntz").cast("timestamp").alias("ltz"),
+        F.col("d").cast("date").alias("d"),
+        F.col("ntz").alias("text"),
+        "bad",
+    )
+    row = df.select(*[day_of(df, c).alias(c) for c in df.columns]).first()
+    day = dt.date(2024, 2, 29)
+    assert (row.ntz, row.ltz, row.d, row.text, row.bad) == (day, day, day, day, None)
+    with pytest.raises(TypeError):
+        day_of(spark.range(1), "id")
