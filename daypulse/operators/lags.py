@@ -1,12 +1,17 @@
 """Calendar-exact lags over sparse daily series.
 
-A daily series has one row per key and day *that has events*, so a plain
-``lag(col, k)`` counts rows and goes wrong across gaps. Here lag ``k`` is the
-value exactly ``k`` calendar days earlier. One window per key, ordered by day
-number with the range frame ``[-max_lag, -1]``, collects the earlier days of
-the frame into a map from day number to counts; lag ``k`` is a lookup of
-``day - k``. One frame serves every lag of every series, so the plan has one
-Window operator and one shuffle by key, however many lags are asked for.
+A daily series has one row per key and day *that has events*, so lag ``k``
+must be the value exactly ``k`` calendar days earlier, not ``k`` rows earlier.
+All lags come from one window per key ordered by day number, so the plan has
+one shuffle by key and one sort whatever the number of lags, and every window
+expression of a call shares one Window operator:
+
+* when a row needs every one of the previous ``K`` days (``missing="drop"``
+  with lags ``1..K``), those days all have rows, so the row ``j`` rows back is
+  the day ``j`` days back; plain offset ``lag()`` reads them, and one test
+  ``lag(day, K) == day - K`` proves the alignment;
+* otherwise each lag ``k`` is an aggregate over the one-day range frame
+  ``[-k, -k]``, which is NULL when that day has no row.
 
 A window partition holds one row per day of one key, so even the busiest key
 stays small: skew in the raw events is absorbed by the daily aggregation.
@@ -41,32 +46,21 @@ def timeline(key: str = KEY) -> WindowSpec:
     return Window.partitionBy(key).orderBy(day_number("date"))
 
 
-def _history(key: str, values: Sequence[str], max_lag: int, member: Column | None) -> Column:
-    dn = day_number("date")
-    entry = F.struct(dn.alias("day"), F.struct(*[F.col(v) for v in values]).alias("counts"))
-    if member is not None:
-        entry = F.when(member, entry)
-    frame = timeline(key).rangeBetween(-max_lag, -1)
-    return F.map_from_entries(F.collect_list(entry).over(frame))
-
-
-def _complete_days(key: str, required: Sequence[str], max_lag: int) -> Column:
-    """Number of the previous ``max_lag`` days on which every required value is present."""
-    present = F.lit(True)
-    for v in required:
-        present = present & F.col(v).isNotNull()
-    return F.count(F.when(present, F.lit(1))).over(timeline(key).rangeBetween(-max_lag, -1))
-
-
-def _lag_values(history: Column, values: Sequence[str], lags: Iterable[int]) -> list[Column]:
-    dn = day_number("date")
+def _day_lags(key: str, values: Sequence[str], lags: Iterable[int], member: Column | None = None) -> list[Column]:
+    """Lag columns from one-day range frames; NULL where the day has no row."""
     cols = []
     for v in values:
+        value = F.col(v) if member is None else F.when(member, F.col(v))
         for k in lags:
-            cols.append(F.try_element_at(history, dn - F.lit(k))[v].alias(lag_name(v, k)))
+            cols.append(F.max(value).over(timeline(key).rangeBetween(-k, -k)).alias(lag_name(v, k)))
     return cols
 
 
+def _row_lags(key: str, values: Sequence[str], lags: Iterable[int]) -> list[Column]:
+    """Lag columns ``k`` rows back; calendar-exact only on complete histories."""
+    return [F.lag(v, k).over(timeline(key)).alias(lag_name(v, k)) for v in values for k in lags]
+
+
 def calendar_lags(
     series: DataFrame,
     *,
@@ -82,51 +76,50 @@ def calendar_lags(
 ) -> DataFrame:
     """Add ``<value>_<k>`` = value of the same key ``k`` calendar days earlier.
 
-    ``series`` has one row per ``key`` and ``date`` (DATE). Output rows are the
-    series rows where ``anchor`` is present (all rows if ``anchor`` is None),
-    with ``key, date``, the ``anchor`` column, ``keep`` columns and the lag
-    columns of each value in ``values``. A day without a row, or with the
-    value NULL, gives a missing lag. ``missing`` decides what happens then:
-    ``"drop"`` removes rows with any missing lag among the ``required``
-    series (all ``values`` by default), ``"zero"`` writes 0, ``"keep"`` leaves
-    NULL.
+    ``series`` has one row per ``key`` and ``date`` (DATE); that uniqueness is
+    a precondition. Output rows are the series rows where ``anchor`` is
+    present (all rows if ``anchor`` is None), with ``key, date``, the
+    ``anchor`` column, ``keep`` columns and the lag columns of each value in
+    ``values``. A day without a row, or with the value NULL, gives a missing
+    lag. ``missing`` decides what happens then: ``"drop"`` removes rows with
+    any missing lag among the ``required`` series (all ``values`` by
+    default), ``"zero"`` writes 0, ``"keep"`` leaves NULL.
 
     ``extra`` adds named columns computed in the same projection, typically
     other windows over :func:`timeline`, so they share the Window operator;
-    they may be used in ``where``, a row condition applied before the lags are
-    read, and listed in ``keep``.
+    they may be used in ``where``, a row condition applied with the lag tests,
+    and listed in ``keep``.
     """
     if missing not in MISSING_POLICIES:
         raise ValueError(f"missing must be one of {MISSING_POLICIES}, not {missing!r}")
     lags = tuple(sorted(set(lags)))
     max_lag = lags[-1]
     required = tuple(values if required is None else required)
-    windows = {"_history": _history(key, values, max_lag, None)}
     contiguous = lags == tuple(range(1, max_lag + 1))
-    if missing == "drop" and required and contiguous:
-        windows["_complete"] = _complete_days(key, required, max_lag)
-    windows.update(extra or {})
-    out = series.select("*", *[c.alias(n) for n, c in windows.items()])
+    aligned = missing == "drop" and bool(required) and contiguous
+    dn = day_number("date")
+    lag_cols = _row_lags(key, values, lags) if aligned else _day_lags(key, values, lags)
+    windows = dict(extra or {})
+    if aligned:
+        windows["_aligned"] = F.lag(dn, max_lag).over(timeline(key)) == dn - F.lit(max_lag)
+    head = [key, "date"] + ([anchor] if anchor else []) + [c for c in keep if c != anchor]
+    out = series.select("*", *lag_cols, *[c.alias(n) for n, c in windows.items()])
     condition = F.lit(True) if anchor is None else F.col(anchor).isNotNull()
-    if "_complete" in windows:
-        condition = condition & (F.col("_complete") == F.lit(max_lag))
     if where is not None:
         condition = condition & where
-    out = out.where(condition)
-    head = [key, "date"] + ([anchor] if anchor else []) + [c for c in keep if c != anchor]
-    out = out.select(*head, *_lag_values(F.col("_history"), values, lags))
-    names = [lag_name(v, k) for v in values for k in lags]
-    if missing == "zero":
-        return out.select(
-            *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in names else F.col(c) for c in out.columns]
-        )
-    if missing == "drop" and required and not contiguous:
-        complete = F.lit(True)
+    if missing == "drop":
+        if aligned:
+            condition = condition & F.coalesce(F.col("_aligned"), F.lit(False))
         for v in required:
             for k in lags:
-                complete = complete & F.col(lag_name(v, k)).isNotNull()
-        return out.where(complete)
-    return out
+                condition = condition & F.col(lag_name(v, k)).isNotNull()
+    out = out.where(condition)
+    names = [lag_name(v, k) for v in values for k in lags]
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        *head,
+        *[F.coalesce(F.col(n), zero).alias(n) if missing == "zero" else F.col(n) for n in names],
+    )
 
 
 def probe_history(
@@ -143,20 +136,17 @@ def probe_history(
     ``key, date`` and the lag columns, NULL where the day has no row. Probes
     are deduplicated before the window, so a key asked about many times still
     contributes at most one window row per day; they are placed on the key's
-    timeline next to the series rows and read the same one-frame history.
+    timeline next to the series rows, which alone feed the lag frames.
     """
     lags = tuple(lags)
     probe_days = (
         probes.select(key, "date").where(F.col(key).isNotNull() & F.col("date").isNotNull()).distinct()
     )
-    timeline = series.select(key, "date", *values).withColumn("_probe", F.lit(False)).unionByName(
+    timeline_rows = series.select(key, "date", *values).withColumn("_probe", F.lit(False)).unionByName(
         probe_days.select(key, "date", *[F.lit(None).cast("bigint").alias(v) for v in values]).withColumn(
             "_probe", F.lit(True)
         )
     )
-    history = _history(key, values, max(lags), ~F.col("_probe"))
-    return (
-        timeline.withColumn("_history", history)
-        .where(F.col("_probe"))
-        .select(key, "date", *_lag_values(F.col("_history"), values, lags))
-    )
+    return timeline_rows.select(
+        key, "date", "_probe", *_day_lags(key, values, lags, ~F.col("_probe"))
+    ).where(F.col("_probe")).drop("_probe")

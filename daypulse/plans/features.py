@@ -13,8 +13,8 @@ previous days. Two presets exist:
 The plan (two shuffles before the optional dimension join):
 
 1. reduce both logs to ``(shop, day)`` and count them in one aggregation;
-2. one window per shop computes first and last payment day and the history
-   map of the previous days (see ``daypulse.operators.lags``);
+2. one window per shop computes first and last payment day and the counts of
+   the previous days (see ``daypulse.operators.lags``);
 3. keep payment days that pass the span, warm-up and history tests - only
    after the window, because filtering earlier would remove history that
    later days need;

@@ -12,9 +12,9 @@ from daypulse.operators.lags import calendar_lags
 DAY0 = dt.date(2024, 1, 1)
 
 series_strategy = st.dictionaries(
-    keys=st.tuples(st.integers(1, 3), st.integers(0, 40)),
+    keys=st.tuples(st.integers(1, 3), st.integers(0, 25)),
     values=st.tuples(st.one_of(st.none(), st.integers(1, 9)), st.one_of(st.none(), st.integers(1, 9))),
-    max_size=60,
+    max_size=70,
 ).map(lambda d: {k: v for k, v in d.items() if v != (None, None)})
 
 
@@ -36,10 +36,13 @@ def brute(series, lags, missing):
     return out
 
 
-@settings(max_examples=15, deadline=None)
-@given(series=series_strategy, missing=st.sampled_from(["drop", "zero", "keep"]))
-def test_window_lags_match_brute_force(spark, series, missing):
-    lags = (1, 2, 3, 5, 7)
+@settings(max_examples=30, deadline=None)
+@given(
+    series=series_strategy,
+    missing=st.sampled_from(["drop", "zero", "keep"]),
+    lags=st.sampled_from([(1, 2, 3, 5, 7), (1, 2, 3), (1, 2, 3, 4, 5, 6, 7)]),
+)
+def test_window_lags_match_brute_force(spark, series, missing, lags):
     rows = [(s, DAY0 + dt.timedelta(days=t), p, v) for (s, t), (p, v) in series.items()]
     df = spark.createDataFrame(rows, "shop_id bigint, date date, pay_events bigint, view_events bigint")
     got = {tuple(r) for r in calendar_lags(df, lags=lags, missing=missing).collect()}
