@@ -1,7 +1,7 @@
 """Writing tables and reading them back.
 
-``write_table`` writes CSV or Parquet, by default into one data file and never
-over existing output. Spark's file committer writes into the target folder, so
+``write_table`` writes CSV or Parquet, in parallel or into one data file, and
+never over existing output. Spark's file committer writes into the target folder, so
 a job killed part way can leave a half-written folder behind; here the data is
 written into a fresh staging folder beside the target and renamed into place
 only after Spark's commit succeeded. A rerun therefore finds either no output
@@ -98,7 +98,7 @@ def write_table(
     fmt: str = "parquet",
     *,
     mode: str = "errorifexists",
-    single_file: bool = True,
+    single_file: bool = False,
     partition_by: Sequence[str] = (),
     compression: str | None = None,
 ) -> str:

@@ -46,7 +46,7 @@ def data_files(path: str, suffix: str) -> list[str]:
 def test_round_trip_is_exact(spark, fmt):
     df = spark.createDataFrame(AWKWARD, SCHEMA)
     path = fresh(f"t_{fmt}")
-    write_table(df, path, fmt)
+    write_table(df, path, fmt, single_file=True)
     back = read_table_back(spark, path, fmt, SCHEMA)
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
     assert back.schema == SCHEMA
@@ -55,7 +55,7 @@ def test_round_trip_is_exact(spark, fmt):
 
 def test_csv_has_a_header_line(spark):
     path = fresh("t_header")
-    write_table(spark.createDataFrame(AWKWARD[:2], SCHEMA), path, "csv")
+    write_table(spark.createDataFrame(AWKWARD[:2], SCHEMA), path, "csv", single_file=True)
     (part,) = data_files(path, ".csv")
     with open(part, encoding="utf-8") as f:
         assert f.readline().strip() == "id,text,n"
