@@ -30,7 +30,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]

@@ -99,3 +99,21 @@ def test_partitioned_write_reads_back_one_month(spark):
     write_table(spark.createDataFrame(rows, SCHEMA), path, "parquet", single_file=False, partition_by=("n",))
     assert sorted(p for p in os.listdir(path) if p.startswith("n=")) == ["n=1", "n=2", "n=3"]
     assert spark.read.parquet(os.path.join(path, "n=3")).count() == 3
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_failed_write_leaves_no_output_and_a_rerun_succeeds(spark, fmt):
+    from pyspark.sql import functions as F
+
+    path = fresh(f"t_fail_{fmt}")
+    # Rows past id 500 make the write fail part way.
+    check = F.assert_true(F.col("id") < 500).cast("string")
+    failing = spark.range(1000, numPartitions=4).select(
+        F.col("id"), F.coalesce(check, F.lit("x")).alias("text"), F.lit(1).alias("n")
+    )
+    with pytest.raises(Exception):
+        write_table(failing, path, fmt)
+    assert not os.path.exists(path)
+    good = spark.createDataFrame(AWKWARD, SCHEMA)
+    write_table(good, path, fmt)
+    assert read_table_back(spark, path, fmt, SCHEMA).count() == len(AWKWARD)
