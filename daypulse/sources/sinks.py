@@ -121,9 +121,15 @@ def write_table(
         _writer(df, fmt, single_file, partition_by, compression).mode(mode).save(path)
         return path
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
-    _writer(df, fmt, single_file, partition_by, compression).mode("errorifexists").save(staging)
     fs, target = hadoop_path(spark, path)
     _, staged = hadoop_path(spark, staging)
+    try:
+        _writer(df, fmt, single_file, partition_by, compression).mode("errorifexists").save(staging)
+    except Exception:
+        # The staging folder was created by this call; drop what the failed job left.
+        if fs.exists(staged):
+            fs.delete(staged, True)
+        raise
     if fs.exists(target) or not fs.rename(staged, target):
         fs.delete(staged, True)
         raise FileExistsError(f"output path appeared while writing: {path}")

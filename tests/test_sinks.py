@@ -114,6 +114,7 @@ def test_failed_write_leaves_no_output_and_a_rerun_succeeds(spark, fmt):
     with pytest.raises(Exception):
         write_table(failing, path, fmt)
     assert not os.path.exists(path)
+    assert os.listdir(os.path.dirname(path)) == []
     good = spark.createDataFrame(AWKWARD, SCHEMA)
     write_table(good, path, fmt)
     assert read_table_back(spark, path, fmt, SCHEMA).count() == len(AWKWARD)
