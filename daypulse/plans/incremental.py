@@ -15,6 +15,11 @@ batches touched, from the rollup as of the run's last batch, and replaces
 those shops' rows in the feature table (see ``daypulse.streaming.changelog``).
 Rows are keyed by shop, day and directory row; rows that no longer qualify
 disappear with the replacement.
+
+``compact_rollup`` folds every batch up to a day into a snapshot
+``<table>_snapshots/upto=<day>``; readers then add only the later delta
+partitions to it. A batch already folded into a snapshot counts as applied,
+so running it again changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from pyspark.sql import functions as F
 
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
+from daypulse.sources.sinks import hadoop_path
 from daypulse.streaming.changelog import compact_groups, latest_groups, write_batch
 
 ARRIVAL = "arrival_day"
@@ -62,8 +68,34 @@ def _batch_rows(pay: DataFrame, view: DataFrame, days: Sequence[str]) -> DataFra
     ).select(F.to_date("received_at").alias(ARRIVAL), "shop_id", F.to_date("timestamp").alias("date"), "is_pay")
 
 
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}_snapshots"
+
+
+def newest_rollup_snapshot(spark: SparkSession, table: str, day: str | None = None) -> str | None:
+    """Day of the newest complete rollup snapshot, at or before ``day`` if given."""
+    fs, folder = hadoop_path(spark, _snapshots(table))
+    if not fs.exists(folder):
+        return None
+    days = [
+        st.getPath().getName().split("=", 1)[1]
+        for st in fs.listStatus(folder)
+        if st.getPath().getName().startswith("upto=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
+    ]
+    days = [d for d in days if day is None or d <= day]
+    return max(days) if days else None
+
+
 def merge_arrivals(pay: DataFrame, view: DataFrame, table: str, days: Sequence[str]) -> None:
-    """Apply the batches of ``days`` to the rollup table at ``table``."""
+    """Apply the batches of ``days`` to the rollup table at ``table``.
+
+    Days already folded into a snapshot are applied and are skipped.
+    """
+    spark = pay.sparkSession
+    folded = newest_rollup_snapshot(spark, table)
+    days = [d for d in days if folded is None or d > folded]
+    if not days:
+        return
     deltas = (
         _batch_rows(pay, view, days)
         .groupBy(ARRIVAL, *KEY)
@@ -82,13 +114,40 @@ def merge_arrivals(pay: DataFrame, view: DataFrame, table: str, days: Sequence[s
 
 
 def rollup_as_of(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:
-    """The daily rollup after every batch up to ``day`` (all batches if None)."""
+    """The daily rollup after every batch up to ``day`` (all batches if None).
+
+    Starts from the newest snapshot at or before ``day`` and adds the later
+    delta partitions, which Spark selects by partition pruning.
+    """
+    return _rollup_from(spark, table, newest_rollup_snapshot(spark, table, day), day)
+
+
+def _rollup_from(spark: SparkSession, table: str, snapshot: str | None, day: str | None) -> DataFrame:
+    counts = ["shop_id", "date", "pay_events", "view_events"]
     deltas = spark.read.parquet(table)
     if day is not None:
         deltas = deltas.where(F.col(ARRIVAL) <= F.lit(day).cast("date"))
+    if snapshot is not None:
+        deltas = deltas.where(F.col(ARRIVAL) > F.lit(snapshot).cast("date"))
+        base = spark.read.parquet(f"{_snapshots(table)}/upto={snapshot}")
+        deltas = deltas.select(*counts).unionByName(base.select(*counts))
     return deltas.groupBy(*KEY).agg(F.sum("pay_events").alias("pay_events"), F.sum("view_events").alias("view_events"))
 
 
+def compact_rollup(spark: SparkSession, table: str, day: str) -> str:
+    """Fold every batch up to ``day`` into a snapshot; return its folder.
+
+    Built from the newest older snapshot and the deltas after it, never from
+    the snapshot being written.
+    """
+    older = newest_rollup_snapshot(spark, table, day)
+    if older == day:
+        older = newest_rollup_snapshot(spark, table, (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat())
+    folder = f"{_snapshots(table)}/upto={day}"
+    _rollup_from(spark, table, older, day).write.mode("overwrite").parquet(folder)
+    return folder
+
+
 def applied_batches(spark: SparkSession, table: str) -> DataFrame:
     """Arrival days whose batch is in the rollup table."""
     return spark.read.parquet(table).select(ARRIVAL).distinct()

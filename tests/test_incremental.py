@@ -46,3 +46,22 @@ def test_rollup_as_of_a_batch_counts_rows_received_by_then(spark):
     first_day = incremental.arrival_days(pay, view)[0]
     early = {(r.date.day, r.pay_events, r.view_events) for r in incremental.rollup_as_of(spark, table, first_day).collect()}
     assert early == {(20, 1, None)}
+
+
+def test_snapshots_fold_batches_and_reruns_stay_harmless(spark):
+    pay, view, _ = frames(spark, STRICT_PAY, STRICT_VIEW)
+    view = delayed(spark, view, 72)
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "rollup")
+    days = incremental.arrival_days(pay, view)
+    middle = days[len(days) // 2]
+    incremental.merge_arrivals(pay, view, table, [d for d in days if d <= middle])
+    as_of_middle = spark_rows(incremental.rollup_as_of(spark, table, middle))
+    incremental.compact_rollup(spark, table, middle)
+    assert incremental.newest_rollup_snapshot(spark, table) == middle
+    assert spark_rows(incremental.rollup_as_of(spark, table, middle)) == as_of_middle
+    incremental.merge_arrivals(pay, view, table, [d for d in days if d > middle])
+    incremental.merge_arrivals(pay, view, table, days[:3])
+    expected = spark_rows(daily_rollup(pay, view))
+    assert spark_rows(incremental.rollup_as_of(spark, table)) == expected
+    incremental.compact_rollup(spark, table, days[-1])
+    assert spark_rows(incremental.rollup_as_of(spark, table)) == expected
