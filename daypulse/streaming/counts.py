@@ -95,11 +95,13 @@ def start_daily_counts(
     available_now: bool = True,
     shops: DataFrame | None = None,
     compact_every: int = 100,
+    interval: str = "5 seconds",
 ) -> list[StreamingQuery]:
     """Start the counting job; with ``shops`` it also keeps strict features current.
 
     With ``available_now`` the queries process every file present and stop;
-    otherwise they keep running every few seconds until stopped. Every
+    otherwise they keep running, starting a batch every ``interval``, until
+    stopped. Every
     ``compact_every`` batches the output change logs are snapshotted, so the
     work per batch does not grow with the number of batches.
     """
@@ -123,7 +125,7 @@ def start_daily_counts(
         batch.unpersist()
 
     def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
     queries = [
         trigger(

@@ -57,7 +57,7 @@ def test_counts_after_stop_and_restart_equal_batch_rollup(spark):
         land(spark, view_rows[i::4], view_dir, 1, start=i)
     out = os.path.join(work, "out")
     (q,) = stream_counts.start_daily_counts(
-        spark, pay_dir, view_dir, out, max_files_per_trigger=1, available_now=False
+        spark, pay_dir, view_dir, out, max_files_per_trigger=1, available_now=False, interval="0 seconds"
     )
     deadline = time.time() + 60
     while (q.lastProgress is None or q.lastProgress["batchId"] < 1) and time.time() < deadline:
