@@ -173,11 +173,14 @@ def upsert_features(
     """
     merge_arrivals(pay, view, rollup_table, days)
     last = max(days)
-    touched = _batch_rows(pay, view, days).select("shop_id").distinct()
-    rollup = rollup_as_of(spark, rollup_table, last).join(touched, "shop_id", "left_semi")
     batch_id = _batch_id(last)
+    # Kept for both uses below, so the logs are scanned once for it. Rows are
+    # written before the markers that make readers use them.
+    touched = _batch_rows(pay, view, days).select("shop_id").distinct().persist()
+    rollup = rollup_as_of(spark, rollup_table, last).join(touched, "shop_id", "left_semi")
     write_batch(build_features(rollup, shops, STRICT), f"{feature_table}/rows", batch_id)
     write_batch(touched, f"{feature_table}/shops", batch_id)
+    touched.unpersist()
     if compact:
         compact_groups(spark, f"{feature_table}/rows", f"{feature_table}/shops", "shop_id", batch_id)
 
