@@ -19,14 +19,14 @@ base AS (
   SELECT b.shop_id, b.d, b.n FROM p b JOIN span s ON s.shop_id = b.shop_id
   WHERE s.last_d - s.first_d > 120 AND b.d - s.first_d > 90
 ),
-offsets AS (
-  SELECT CAST(range AS INTEGER) AS k FROM range(1, 15)
+probes AS (
+  SELECT shop_id, d, CAST(unnest(range(1, 15)) AS INTEGER) AS k FROM base
 ),
 hist AS (
-  SELECT b.shop_id, b.d, o.k, x.n AS pay_n, y.n AS view_n
-  FROM base b CROSS JOIN offsets o
-  LEFT JOIN p x ON x.shop_id = b.shop_id AND x.d = b.d - o.k
-  LEFT JOIN v y ON y.shop_id = b.shop_id AND y.d = b.d - o.k
+  SELECT o.shop_id, o.d, o.k, x.n AS pay_n, y.n AS view_n
+  FROM probes o
+  LEFT JOIN p x ON x.shop_id = o.shop_id AND x.d = o.d - o.k
+  LEFT JOIN v y ON y.shop_id = o.shop_id AND y.d = o.d - o.k
 ),
 wide AS (
   SELECT shop_id, d,

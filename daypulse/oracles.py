@@ -2,8 +2,8 @@
 
 Each ``<name>.sql`` file in the package states, in plain SQL over the input
 tables (``user_pay``, ``user_view``, ``shop_info``, ``feature_requests``), what
-the job of the same name returns. Lags are written as one self-join per
-offset, independent of the window form the jobs use.
+the job of the same name returns. Lags are written as lookups of each
+(day, offset) pair by equi-join, independent of the window form the jobs use.
 """
 
 from __future__ import annotations

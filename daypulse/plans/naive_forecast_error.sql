@@ -12,14 +12,14 @@ base AS (
   SELECT b.shop_id, b.d, b.n FROM p b JOIN span s USING (shop_id)
   WHERE s.last_d - s.first_d > 15 AND b.d - s.first_d > 15
 ),
-offsets AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 15)),
+probes AS (SELECT shop_id, d, CAST(unnest(range(1, 15)) AS INTEGER) AS k FROM base),
 hist AS (
-  SELECT b.shop_id, b.d, count(x.n) AS pay_present, count(y.n) AS view_present,
+  SELECT o.shop_id, o.d, count(x.n) AS pay_present, count(y.n) AS view_present,
          max(x.n) FILTER (WHERE o.k = 1) AS p1, max(x.n) FILTER (WHERE o.k = 7) AS p7
-  FROM base b CROSS JOIN offsets o
-  LEFT JOIN p x ON x.shop_id = b.shop_id AND x.d = b.d - o.k
-  LEFT JOIN v y ON y.shop_id = b.shop_id AND y.d = b.d - o.k
-  GROUP BY b.shop_id, b.d
+  FROM probes o
+  LEFT JOIN p x ON x.shop_id = o.shop_id AND x.d = o.d - o.k
+  LEFT JOIN v y ON y.shop_id = o.shop_id AND y.d = o.d - o.k
+  GROUP BY o.shop_id, o.d
 )
 SELECT b.shop_id, count(*) AS days,
        avg(abs(b.n - h.p1)) AS mae_yesterday, avg(abs(b.n - h.p7)) AS mae_last_week
