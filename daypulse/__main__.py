@@ -1,6 +1,6 @@
 """Command line: build a feature table from an input folder and save it.
 
-    spark-submit --py-files daypulse.zip -m daypulse --input DIR --output PATH
+    spark-submit --py-files daypulse.zip daypulse/__main__.py --input DIR --output PATH
     python -m daypulse --input DIR --output PATH [--preset zero_fill] [--format csv]
 
 The session comes from ``spark-submit`` (or a local default); deployment
