@@ -1,11 +1,13 @@
 """Hashes of the words of a text and of runs of words, computed on whole arrays.
 
-Words are separated by ASCII white space. Hashes have 64 bits, depend only on
-the characters and are the same in every process.
+Words are separated by ASCII white space or, for plain words, by everything in
+ASCII but letters and digits. Hashes have 64 bits, depend only on the
+characters and are the same in every process.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +18,9 @@ _BYTE = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uin
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE[_SPACE] = 0
+# The same with punctuation and control characters between words.
+_BREAK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+_PLAIN_BYTE = np.where(_BREAK, np.uint64(0), _BYTE)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
@@ -61,3 +66,31 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * _powers(_BASE, len(words)), dtype=np.uint64)))
     return mixed((sums[length:] - sums[:-length]) * _powers(_BASE_INVERSE, n) + np.uint64(length))
+
+
+def plain_word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased plain words of many texts, and each text's number of words."""
+    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    data = np.frombuffer(b" " + b" ".join(raw).lower(), dtype=np.uint8)
+    inside = ~_BREAK[data]
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    ends = np.cumsum([len(r) + 1 for r in raw])
+    counts = np.diff(np.searchsorted(starts, ends, side="right"), prepend=0)
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), counts
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
+    values = _PLAIN_BYTE[data[starts[0] :]] * _powers(_BASE, int(lengths.max()))[place]
+    return mixed(np.add.reduceat(values, starts - starts[0])), counts
+
+
+def in_slices(texts: Sequence[str | None], characters: int = 500_000) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` that hold about ``characters`` each, or one longer text."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= characters:
+            yield first, i + 1
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield first, len(texts)
