@@ -41,7 +41,7 @@ DAILY_COUNT_SCHEMA = T.StructType(
     ]
 )
 
-# Valid event period used to quarantine events, inclusive at both ends.
+# Default valid event period, inclusive at both ends.
 EVENT_PERIOD = ("2023-01-01 00:00:00", "2024-06-30 23:59:59")
 
 
@@ -74,7 +74,7 @@ def _pay_series(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Bind the three job inputs, check their columns, count their rows."""
-    return tables.input_row_counts(tables.load_inputs(spark, base, check=True))
+    return tables.input_row_counts(tables.load_inputs(spark, base))
 
 
 def read_pay_events(spark: SparkSession, base: str) -> DataFrame:
@@ -234,9 +234,9 @@ def feature_job(spark: SparkSession, base: str) -> DataFrame:
     return export.run_feature_job(spark, inputs, fresh_path(spark, "features_strict"))
 
 
-def feature_export_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The strict table exported as one CSV file and read back with its schema."""
-    out = fresh_path(spark, "features_strict_csv")
+def feature_export_csv(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The strict table exported as one CSV file, to ``output`` if given, and read back with its schema."""
+    out = output or fresh_path(spark, "features_strict_csv")
     return export.export_csv(spark, features_strict(spark, base), out, export.STRICT_SCHEMA)
 
 
@@ -246,11 +246,11 @@ def sink_parquet(spark: SparkSession, base: str) -> DataFrame:
     return export.save_parquet(spark, features_zero_fill(spark, base), out, export.ZERO_FILL_SCHEMA)
 
 
-def sink_dispatch(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """Daily payments written in the format named by ``fmt`` and read back."""
+def sink_dispatch(spark: SparkSession, base: str, fmt: str = "parquet", output: str | None = None) -> DataFrame:
+    """Daily payments written in the format named by ``fmt``, to ``output`` if given, and read back."""
     check_format(fmt)
     table = daily_counts(_pay(spark, base)).select("shop_id", F.col("event_date").alias("date"), "nevents")
-    out = fresh_path(spark, f"daily_pay_{fmt}")
+    out = output or fresh_path(spark, f"daily_pay_{fmt}")
     write_table(table, out, fmt, single_file=True)
     return read_table_back(spark, out, fmt, DAILY_COUNT_SCHEMA)
 
@@ -364,23 +364,28 @@ def top_shops_per_city(spark: SparkSession, base: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------------
 
 
-def quarantine_bad_events(spark: SparkSession, base: str) -> DataFrame:
-    """Split both logs into clean tables and a quarantine table; return the quarantine."""
+def quarantine_bad_events(spark: SparkSession, base: str, period: tuple[str, str] = EVENT_PERIOD) -> DataFrame:
+    """Split both logs into clean tables and a quarantine table; return the quarantine.
+
+    Events outside ``period``, inclusive at both ends, are quarantined.
+    """
     out = fresh_path(spark, "validated_events")
-    return quality_split(spark, _pay(spark, base), _view(spark, base), out)["quarantine"]
+    return quality_split(spark, _pay(spark, base), _view(spark, base), out, period)["quarantine"]
 
 
-def quality_split(spark: SparkSession, pay: DataFrame, view: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Write clean and quarantined rows under ``out`` in one pass over each log.
+def quality_split(
+    spark: SparkSession, pay: DataFrame, view: DataFrame, out: str, period: tuple[str, str] = EVENT_PERIOD
+) -> dict[str, DataFrame]:
+    """Write clean and quarantined rows under ``out`` in one pass over each log, without a shuffle.
 
     Rows land in ``out/outcome=clean/source=pay|view`` or
     ``out/outcome=quarantine/source=...`` with their reason; the returned
     frames read the three tables back.
     """
-    classified = quality.classify_events(pay, view, *EVENT_PERIOD).withColumn(
+    classified = quality.classify_events(pay, view, *period).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    write_table(classified, out, "parquet", single_file=False, partition_by=("outcome", "source"))
+    write_table(classified, out, "parquet", single_file=False, partition_by=("outcome", "source"), rebalance=False)
     saved = spark.read.parquet(out)
     fields = list(quality.EVENT_FIELDS)
     return {

@@ -19,29 +19,6 @@ from daypulse.sources.tables import SHOP_ATTRIBUTES
 
 KEY = "shop_id"
 
-# Largest directory, in rows, that is broadcast to every executor; rows are
-# about 200 bytes, so the bound keeps a broadcast near 100 MB.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    table and needs no plan statistics.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, bounded_by: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven below the bound.
-
-    ``bounded_by`` is a frame with at least as many rows as ``df`` (such as the
-    table ``df`` was derived from by projection and ``distinct``), counted
-    instead of ``df`` so the check does not evaluate ``df`` twice.
-    """
-    return F.broadcast(df) if fits_broadcast(df if bounded_by is None else bounded_by, max_rows) else df
-
 
 def attach_attributes(
     rows: DataFrame,
@@ -49,7 +26,6 @@ def attach_attributes(
     *,
     key: str = KEY,
     attributes: Sequence[str] = SHOP_ATTRIBUTES,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Inner join of ``rows`` with the shop directory on ``key``.
 
@@ -57,4 +33,4 @@ def attach_attributes(
     output rows per input row. Attribute values are copied unchanged.
     """
     dim = shops.select(key, *attributes).where(F.col(key).isNotNull())
-    return rows.join(small_side(dim, max_broadcast_rows), key, "inner")
+    return rows.join(dim, key, "inner")

@@ -170,16 +170,19 @@ def weekday_anomalies(rollup: DataFrame, weeks: int = 4, high: float = 2.0, low:
     The baseline of day ``d`` is the mean payments on ``d - 7``, ``d - 14``,
     ... ``d - 7 * weeks``, days without payments counting as 0. Days whose
     baseline is positive and whose ratio to it is at least ``high`` or at most
-    ``low`` are returned. The window is keyed by shop and weekday, so every
+    ``low`` are returned, from ``weeks`` weeks after the shop's first payment
+    day on; earlier there is no level to compare with. The window is keyed by shop and weekday, so every
     row of its range frame is a same-weekday day.
     """
     dn = day_number("date")
     same_weekday = Window.partitionBy(KEY, F.dayofweek("date")).orderBy(dn).rangeBetween(-7 * weeks, -7)
     baseline = F.coalesce(F.sum("pay_events").over(same_weekday), F.lit(0)) / F.lit(float(weeks))
+    first_day = F.min(dn).over(Window.partitionBy(KEY))
     scored = (
         pay_days(rollup)
-        .select(KEY, "date", "pay_events", baseline.alias("weekday_baseline"))
-        .where(F.col("weekday_baseline") > 0)
+        .select(KEY, "date", "pay_events", baseline.alias("weekday_baseline"), (dn - first_day).alias("age"))
+        .where((F.col("weekday_baseline") > 0) & (F.col("age") >= 7 * weeks))
+        .drop("age")
         .withColumn("ratio", F.col("pay_events") / F.col("weekday_baseline"))
     )
     return scored.where((F.col("ratio") >= high) | (F.col("ratio") <= low))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypulse.functions.text import normalized_name
-from daypulse.operators.dimension import small_side
 
 KEY = "shop_id"
 
@@ -40,7 +39,7 @@ def monthly_city_pay(pay_series: DataFrame, shops: DataFrame) -> DataFrame:
         F.sum("nevents").alias("pay_events")
     )
     return (
-        monthly.join(small_side(shop_cities(shops), bounded_by=shops), KEY)
+        monthly.join(shop_cities(shops), KEY)
         .groupBy("city", "year", "month")
         .agg(F.sum("pay_events").alias("pay_events"), F.count(F.lit(1)).alias("shops"))
     )
@@ -49,7 +48,7 @@ def monthly_city_pay(pay_series: DataFrame, shops: DataFrame) -> DataFrame:
 def category_daily_pay(pay_series: DataFrame, shops: DataFrame) -> DataFrame:
     """Payments and paying shops per ``(category1, category2)`` and day."""
     return (
-        pay_series.join(small_side(shop_categories(shops), bounded_by=shops), KEY)
+        pay_series.join(shop_categories(shops), KEY)
         .groupBy("category1", "category2", "date")
         .agg(F.sum("nevents").alias("pay_events"), F.count(F.lit(1)).alias("shops"))
     )
@@ -63,7 +62,7 @@ def top_shops_per_city(pay_series: DataFrame, shops: DataFrame, k: int = 3) -> D
     task to the final ranking.
     """
     totals = pay_series.groupBy(KEY).agg(F.sum("nevents").alias("pay_events"))
-    ranked = totals.join(small_side(shop_cities(shops), bounded_by=shops), KEY).withColumn(
+    ranked = totals.join(shop_cities(shops), KEY).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("city").orderBy(F.desc("pay_events"), F.asc(KEY))),
     )

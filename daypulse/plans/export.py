@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daypulse.plans.features import STRICT, ZERO_FILL, features_from_inputs
-from daypulse.sources.sinks import read_table_back, write_table
+from daypulse.sources.sinks import read_table_back, replace_folder, write_table
 from daypulse.sources.tables import SHOP_SCHEMA, JobInputs
 
 MONTH_COLUMNS = ("year", "month")
@@ -99,15 +99,16 @@ def month_folder(table: str, year: int, month: int) -> str:
 def backfill_month(spark: SparkSession, inputs: JobInputs, table: str, month: str) -> DataFrame:
     """Recompute the strict rows of ``month`` (``YYYY-MM``) and replace that folder.
 
-    History before the month counts; only the month's folder is overwritten,
-    every other month's files stay untouched. Returns the month's rows as
-    saved.
+    History before the month counts; every other month's files stay untouched.
+    The new rows are written beside the table first, so a failed run leaves the
+    old month in place. The folder they replace is kept beside the table, in
+    one named after it with ``._replaced``. Returns the month's rows as saved.
     """
     year, mon = (int(x) for x in month.split("-"))
     start = f"{year:04d}-{mon:02d}-01"
     end = f"{year:04d}-{mon:02d}-{calendar.monthrange(year, mon)[1]:02d}"
     rows = features_from_inputs(inputs, STRICT, day_range=(start, end))
     folder = month_folder(table, year, mon)
-    rows.drop(*MONTH_COLUMNS).write.mode("overwrite").parquet(folder)
+    replace_folder(rows.drop(*MONTH_COLUMNS), folder, f"{table.rstrip('/')}._replaced")
     saved = spark.read.option("basePath", table).schema(STRICT_SCHEMA).parquet(folder)
     return saved.select(*STRICT_SCHEMA.fieldNames())

@@ -148,11 +148,6 @@ def compact_rollup(spark: SparkSession, table: str, day: str) -> str:
     return folder
 
 
-def applied_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Arrival days whose batch is in the rollup table."""
-    return spark.read.parquet(table).select(ARRIVAL).distinct()
-
-
 def _batch_id(day: str) -> int:
     return int(dt.date.fromisoformat(day).strftime("%Y%m%d"))
 

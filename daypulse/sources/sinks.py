@@ -75,10 +75,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _writer(df: DataFrame, fmt: str, single_file: bool, partition_by: Sequence[str], compression):
+def _writer(df: DataFrame, fmt: str, single_file: bool, partition_by: Sequence[str], compression, rebalance: bool = True):
     if single_file:
         df = df.repartition(1)
-    elif partition_by:
+    elif partition_by and rebalance:
         # AQE splits large partition values over several tasks and merges
         # small ones, so each folder gets a few well-sized files.
         df = df.hint("rebalance", *partition_by)
@@ -101,6 +101,7 @@ def write_table(
     single_file: bool = False,
     partition_by: Sequence[str] = (),
     compression: str | None = None,
+    rebalance: bool = True,
 ) -> str:
     """Write ``df`` to ``path`` as CSV or Parquet and return ``path``.
 
@@ -108,7 +109,9 @@ def write_table(
     before any data is read or written. With ``mode="errorifexists"`` an
     existing ``path`` raises ``FileExistsError``. ``single_file`` writes one
     data file (the final stage then runs as one task, so keep it for outputs
-    of bounded size). ``partition_by`` writes one folder per value.
+    of bounded size). ``partition_by`` writes one folder per value;
+    without ``rebalance`` each task writes its own rows, which saves a shuffle where
+    there are few values.
     """
     check_format(fmt)
     if mode not in MODES:
@@ -118,13 +121,13 @@ def write_table(
     if exists and mode == "errorifexists":
         raise FileExistsError(f"output path already exists: {path}")
     if mode != "errorifexists" and exists:
-        _writer(df, fmt, single_file, partition_by, compression).mode(mode).save(path)
+        _writer(df, fmt, single_file, partition_by, compression, rebalance).mode(mode).save(path)
         return path
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex}"
     fs, target = hadoop_path(spark, path)
     _, staged = hadoop_path(spark, staging)
     try:
-        _writer(df, fmt, single_file, partition_by, compression).mode("errorifexists").save(staging)
+        _writer(df, fmt, single_file, partition_by, compression, rebalance).mode("errorifexists").save(staging)
     except Exception:
         # The staging folder was created by this call; drop what the failed job left.
         if fs.exists(staged):
@@ -154,16 +157,20 @@ def read_table_back(
     return df if schema is None else df.select(*schema.fieldNames())
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
-    """Overwrite only the partition folders of ``path`` that ``df`` has rows for.
+def replace_folder(df: DataFrame, folder: str, replaced: str) -> None:
+    """Write ``df`` as Parquet in place of ``folder``, whose old files go under ``replaced``.
 
-    Other partitions' files are left untouched (dynamic partition overwrite).
+    The old folder stays where it is until all new rows are written.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return path
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    staged = write_table(df, f"{replaced}/new-{run}")
+    fs, target = hadoop_path(spark, folder)
+    fs.mkdirs(target.getParent())
+    old = hadoop_path(spark, f"{replaced}/old-{run}")[1]
+    had_rows = fs.exists(target)
+    if had_rows and not fs.rename(target, old):
+        raise OSError(f"cannot move {folder} aside")
+    if not fs.rename(hadoop_path(spark, staged)[1], target):
+        if had_rows:
+            fs.rename(old, target)
+        raise OSError(f"cannot move the new rows to {folder}")

@@ -91,10 +91,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_declared(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table with its declared schema, binding columns by name.
 
-    No schema inference runs (it costs a Spark job per table), and types are
-    fixed whatever the files say; use :func:`load_inputs` with ``check=True``
-    where a missing column must fail instead of reading as NULL.
+    Types are fixed whatever the files say. A declared column that the files
+    lack fails, naming the table and the column; Spark would read it as NULL.
     """
+    require_columns(read_table(spark, base, name), name, DECLARED[name].fieldNames())
     return spark.read.schema(DECLARED[name]).parquet(table_path(base, name))
 
 
@@ -116,21 +116,9 @@ class JobInputs:
     shops: DataFrame
 
 
-def load_inputs(spark: SparkSession, base: str, *, check: bool = False) -> JobInputs:
-    """Bind the payment, view and shop tables.
-
-    By default they are read with their declared schemas. ``check=True``
-    reads each file's own schema instead and fails, naming the table and the
-    column, when a needed column is missing.
-    """
-    if not check:
-        return JobInputs(*(read_declared(spark, base, name) for name in (PAY, VIEW, SHOPS)))
-    pay = require_columns(read_table(spark, base, PAY), PAY, EVENT_COLUMNS)
-    view = require_columns(read_table(spark, base, VIEW), VIEW, EVENT_COLUMNS)
-    shops = require_columns(
-        read_table(spark, base, SHOPS), SHOPS, ("shop_id",) + SHOP_ATTRIBUTES
-    )
-    return JobInputs(pay=pay, view=view, shops=shops)
+def load_inputs(spark: SparkSession, base: str) -> JobInputs:
+    """Bind the payment, view and shop tables; a missing column fails by name."""
+    return JobInputs(*(read_declared(spark, base, name) for name in (PAY, VIEW, SHOPS)))
 
 
 def input_row_counts(inputs: JobInputs) -> DataFrame:
@@ -156,5 +144,6 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     Times are ``TIMESTAMP_NTZ``: wall-clock values that never shift with the
     session time zone.
     """
+    require_columns(spark.read.parquet(path), path, EVENT_SCHEMA.fieldNames())
     df = spark.read.schema(EVENT_SCHEMA).parquet(path)
     return df.select(*(F.col(f.name) for f in EVENT_SCHEMA.fields))
