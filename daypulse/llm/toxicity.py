@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 
@@ -75,7 +76,7 @@ def features(text: str | None, weigh: Callable[[str], float]) -> list[float]:
     hits = [(i, weights[w]) for i, w in enumerate(words) if weights[w] > 0]
     strong = [i for i, w in hits if w >= 3]
     you = [i for i, w in enumerate(words) if w in YOU] if strong else []
-    aimed = sum(any(abs(i - j) <= NEAR_WORDS for j in you) for i in strong[:1000]) if you else 0
+    aimed = sum(bisect_left(you, i - NEAR_WORDS) < bisect_right(you, i + NEAR_WORDS) for i in strong)
     top = sorted((w for w in weights.values() if w > 0), reverse=True)[:3] + [0.0] * 3
     return [
         float(sum(w for _, w in hits)) / n,
