@@ -448,13 +448,20 @@ def naive_forecast_error(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pay_forecast_regression(spark: SparkSession, base: str) -> DataFrame:
-    """Predicted payments for strict feature rows from the split day on."""
-    return forecast.train_and_score(features_strict(spark, base), FORECAST_SPLIT)
+    """Predicted payments for strict feature rows from the split day on.
+
+    The features are saved once; fitting and scoring read them from there.
+    """
+    return forecast.train_and_score(daily.materialize(features_strict(spark, base)), FORECAST_SPLIT)
 
 
 def multi_step_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Each shop's payments for the 14 days after its last payment day."""
-    return forecast.recursive_forecast(_rollup(spark, base), 14)
+    """Each shop's payments for the 14 days after its last payment day.
+
+    The payment series is saved once; fitting and forecasting read it from there.
+    """
+    series = _pay_series(spark, base).withColumnRenamed("nevents", "pay_events")
+    return forecast.recursive_forecast(daily.materialize(series), 14)
 
 
 # --- streaming ---------------------------------------------------------------------

@@ -9,6 +9,8 @@ with calendar range frames, which stay exact across missing days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,23 +81,29 @@ def history_summary(rollup: DataFrame) -> DataFrame:
     )
 
 
-def dense_daily_series(rollup: DataFrame) -> DataFrame:
+def dense_daily_series(rollup: DataFrame, values: Sequence[str] = ("pay_events", "view_events")) -> DataFrame:
     """Every calendar day from each shop's first to last payment day, 0 for no events.
 
-    The day grid is generated per shop from its span and joined to the rollup
-    on ``(shop, date)``; views outside the span are left out.
+    Each row of the series also stands for the days up to the next one, which
+    one window per shop finds, so the series is read once. Views outside the
+    span are left out.
     """
+    days = timeline(KEY)
+    whole = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     present = F.when(F.col("pay_events").isNotNull(), F.col("date"))
-    spans = rollup.groupBy(KEY).agg(F.min(present).alias("first"), F.max(present).alias("last")).where(
-        F.col("first").isNotNull()
-    )
-    grid = spans.select(KEY, F.explode(F.sequence("first", "last")).alias("date"))
-    return grid.join(rollup, [KEY, "date"], "left").select(
+    placed = rollup.select(
         KEY,
-        "date",
-        F.coalesce("pay_events", F.lit(0).cast("bigint")).alias("pay_events"),
-        F.coalesce("view_events", F.lit(0).cast("bigint")).alias("view_events"),
-    )
+        F.col("date").alias("from"),
+        *values,
+        F.min(present).over(whole).alias("first"),
+        F.max(present).over(whole).alias("last"),
+        F.lead("date").over(days).alias("next"),
+    ).where(F.col("from").between(F.col("first"), F.col("last")))
+    until = F.when(F.col("from") == F.col("last"), F.col("from")).otherwise(F.date_sub("next", 1))
+    filled = placed.withColumn("date", F.explode(F.sequence("from", until)))
+    own = F.col("date") == F.col("from")
+    zero = F.lit(0).cast("bigint")
+    return filled.select(KEY, "date", *[F.coalesce(F.when(own, F.col(v)), zero).alias(v) for v in values])
 
 
 def rolling_totals(rollup: DataFrame, days: int = 7) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from daypulse.functions.calendar import day_number
 from daypulse.operators.lags import calendar_lags, lag_name
+from daypulse.operators.profiles import dense_daily_series
 from daypulse.plans.features import STRICT, eligible_days
 
 KEY = "shop_id"
@@ -84,8 +85,12 @@ def train_and_score(features: DataFrame, split_date: str) -> DataFrame:
 
 
 def fit_autoregression(rollup: DataFrame, lags: Sequence[int] = LAGS) -> tuple[float, list[float]]:
-    """Intercept and coefficients of payments on their own zero-filled lags."""
-    rows = calendar_lags(rollup, values=("pay_events",), lags=lags, missing="zero")
+    """Intercept and coefficients of payments on their own zero-filled lags.
+
+    Days without payments count too, or forecasts would be too high.
+    """
+    days = dense_daily_series(rollup, values=("pay_events",))
+    rows = calendar_lags(days, values=("pay_events",), lags=lags, missing="zero")
     cols = [lag_name("pay_events", k) for k in lags]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(
         rows.select(F.col("pay_events").cast("double").alias("label"), *[F.col(c).cast("double") for c in cols])

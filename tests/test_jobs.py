@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
 from daypulse import jobs
-from daypulse.operators import quality
+from daypulse.operators import profiles, quality
 from daypulse.plans import export, forecast
 from daypulse.sources import tables
 from daypulse.sources.workspace import fresh_path
@@ -112,6 +112,37 @@ def test_recursive_forecast_matches_a_python_recursion(spark):
         assert np.allclose([r.forecast for r in rows], history[14:], rtol=1e-9, atol=1e-9)
 
 
+def test_recursive_forecast_beats_last_weeks_value_on_the_past(spark):
+    series = jobs._pay_series(spark, data_dir("sf0.01")).withColumnRenamed("nevents", "pay_events").toPandas()
+    cut = dt.date(2024, 5, 31)
+    pay = {(r.shop_id, r.date): r.pay_events for r in series.itertuples()}
+    past = spark.createDataFrame(series[series["date"] <= cut], "shop_id long, date date, pay_events long")
+    model, naive = [], []
+    for r in forecast.recursive_forecast(past, 14).where(F.col("date") > F.lit(cut)).collect():
+        if r.date - dt.timedelta(days=r.step) < cut - dt.timedelta(days=7):
+            continue
+        actual = pay.get((r.shop_id, r.date), 0)
+        week_ago = r.date - dt.timedelta(days=7 * -(-r.step // 7))
+        model.append(abs(r.forecast - actual))
+        naive.append(abs(pay.get((r.shop_id, week_ago), 0) - actual))
+    assert len(model) > 20
+    assert np.mean(model) < np.mean(naive)
+
+
+def test_dense_series_fills_gaps_within_the_payment_span(spark):
+    day = lambda d: dt.date(2024, 2, d)
+    rows = [
+        (1, day(1), None, 4), (1, day(3), 2, None), (1, day(5), None, 7), (1, day(8), 1, 1), (1, day(9), None, 3),
+        (2, day(4), 5, None), (3, day(4), None, 6),
+    ]
+    rollup = spark.createDataFrame(rows, "shop_id long, date date, pay_events long, view_events long")
+    got = sorted(tuple(r) for r in profiles.dense_daily_series(rollup).collect())
+    assert got == [
+        (1, day(3), 2, 0), (1, day(4), 0, 0), (1, day(5), 0, 7), (1, day(6), 0, 0), (1, day(7), 0, 0), (1, day(8), 1, 1),
+        (2, day(4), 5, 0),
+    ]
+
+
 def test_day_of_accepts_every_time_type(spark):
     from daypulse.functions.calendar import day_of
 
