@@ -13,10 +13,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from daypulse.jobs import feature_table
 from daypulse.plans import export
-from daypulse.plans.features import STRICT, ZERO_FILL, features_from_inputs
-from daypulse.sources.sinks import FORMATS, write_table
-from daypulse.sources.tables import load_inputs
+from daypulse.plans.features import STRICT, ZERO_FILL
+from daypulse.sources.sinks import FORMATS, read_table_back, write_table
 
 PRESETS = {"strict": STRICT, "zero_fill": ZERO_FILL}
 
@@ -25,6 +25,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="daypulse", description="Build a shop-day feature table.")
     parser.add_argument("--input", required=True, help="folder with user_pay, user_view and shop_info")
     parser.add_argument("--output", required=True, help="output path; must not exist yet")
+    parser.add_argument("--rollup", help="saved daily rollup to start from instead of the logs")
     parser.add_argument("--preset", choices=sorted(PRESETS), default="strict")
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.add_argument("--labels", choices=("true", "legacy"), default="true")
@@ -34,12 +35,12 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName("daypulse").getOrCreate()
     spec = PRESETS[args.preset]
-    table = features_from_inputs(
-        load_inputs(spark, args.input), spec, labels=args.labels, attributes=args.preset == "strict"
-    )
+    attributes = args.preset == "strict"
+    table = feature_table(spark, args.input, spec, args.rollup, labels=args.labels, attributes=attributes)
     partition_by = export.MONTH_COLUMNS if args.by_month else ()
     write_table(table, args.output, args.format, single_file=args.single_file, partition_by=partition_by)
-    export.preview(spark.read.parquet(args.output) if args.format == "parquet" else table).show(10, truncate=False)
+    saved = read_table_back(spark, args.output, args.format, export.feature_schema(spec, attributes))
+    export.preview(saved).show(10, truncate=False)
 
 
 if __name__ == "__main__":

@@ -4,6 +4,9 @@ Each job takes a ``SparkSession`` and the folder holding ``user_pay``,
 ``user_view``, ``shop_info`` and ``feature_requests`` (one Parquet dataset
 each) and returns a DataFrame. Jobs that write output put it in a fresh folder
 under the session's ``spark.checkpoint.dir`` and return it as read back.
+
+Jobs with an argument ``rollup`` start from the counts that ``daily_rollup``
+saved at that path and leave the raw logs alone; without it they count the logs.
 """
 
 from __future__ import annotations
@@ -61,7 +64,9 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_declared(spark, base, tables.REQUESTS)
 
 
-def _rollup(spark: SparkSession, base: str) -> DataFrame:
+def _rollup(spark: SparkSession, base: str, saved: str | None = None) -> DataFrame:
+    if saved:
+        return tables.read_rollup(spark, saved)
     return daily.daily_rollup(_pay(spark, base), _view(spark, base))
 
 
@@ -101,12 +106,12 @@ def daily_view_counts(spark: SparkSession, base: str) -> DataFrame:
     return daily_counts_with_calendar(_view(spark, base))
 
 
-def daily_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Write the combined daily series once and return the saved table.
+def daily_rollup(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the combined daily series once, to ``output`` if given, and return the saved table.
 
-    Later jobs read this table instead of the raw logs.
+    Jobs that take a ``rollup`` read this table instead of the raw logs.
     """
-    out = fresh_path(spark, "daily_rollup")
+    out = output or fresh_path(spark, "daily_rollup")
     write_table(_rollup(spark, base), out, "parquet", single_file=False)
     return spark.read.parquet(out)
 
@@ -169,39 +174,53 @@ def lag_same_series(spark: SparkSession, base: str) -> DataFrame:
     return calendar_lags(series, values=("pay_events",), missing="drop")
 
 
-def lag_cross_series(spark: SparkSession, base: str) -> DataFrame:
+def lag_cross_series(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Payment days whose previous 14 days all had views, with the view counts."""
-    return calendar_lags(_rollup(spark, base), values=("view_events",), missing="drop")
+    return calendar_lags(_rollup(spark, base, rollup), values=("view_events",), missing="drop")
 
 
-def lag_zero_fill(spark: SparkSession, base: str) -> DataFrame:
+def lag_zero_fill(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Every payment day with 14 days of payment and view history, 0 when absent."""
-    return calendar_lags(_rollup(spark, base), missing="zero")
+    return calendar_lags(_rollup(spark, base, rollup), missing="zero")
+
 
+def feature_table(
+    spark: SparkSession,
+    base: str,
+    spec: features.FeatureSpec,
+    rollup: str | None = None,
+    *,
+    labels: str = "true",
+    attributes: bool = True,
+) -> DataFrame:
+    """A feature table by ``spec``, with the shop attributes if asked for."""
+    shops = _shops(spark, base) if attributes else None
+    return features.build_features(_rollup(spark, base, rollup), shops, spec, labels=labels)
 
-def features_strict(spark: SparkSession, base: str) -> DataFrame:
+
+def features_strict(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """The strict 44-column shop-day feature table."""
-    return features.features_from_inputs(tables.load_inputs(spark, base), features.STRICT)
+    return feature_table(spark, base, features.STRICT, rollup)
 
 
-def features_strict_legacy_labels(spark: SparkSession, base: str) -> DataFrame:
+def features_strict_legacy_labels(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """The strict table in the legacy layout, where lag suffixes 6 to 9 hold offsets 7, 8, 9 and 6."""
-    return features.features_from_inputs(tables.load_inputs(spark, base), features.STRICT, labels="legacy")
+    return feature_table(spark, base, features.STRICT, rollup, labels="legacy")
 
 
-def features_zero_fill(spark: SparkSession, base: str) -> DataFrame:
+def features_zero_fill(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """The long-history zero-filled feature table, without shop attributes."""
-    return features.features_from_inputs(tables.load_inputs(spark, base), features.ZERO_FILL, attributes=False)
+    return feature_table(spark, base, features.ZERO_FILL, rollup, attributes=False)
 
 
-def features_zero_fill_with_attributes(spark: SparkSession, base: str) -> DataFrame:
+def features_zero_fill_with_attributes(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """The zero-filled feature table joined with the nine shop attributes."""
-    return features.features_from_inputs(tables.load_inputs(spark, base), features.ZERO_FILL)
+    return feature_table(spark, base, features.ZERO_FILL, rollup)
 
 
-def lags_long_format(spark: SparkSession, base: str) -> DataFrame:
+def lags_long_format(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Zero-fill lags in long form: one row per shop, day, series and offset."""
-    wide = features.eligible_days(_rollup(spark, base), features.ZERO_FILL)
+    wide = features.eligible_days(_rollup(spark, base, rollup), features.ZERO_FILL)
     entries = [
         F.struct(F.lit(s).alias("series"), F.lit(k).alias("k"), F.col(f"{s}_events_{k}").alias("value"))
         for s in ("pay", "view")
@@ -220,9 +239,9 @@ def sample_features_strict(spark: SparkSession, base: str, fraction: float = 0.1
     return features.sample_rows(features_strict(spark, base), fraction, seed)
 
 
-def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
+def feature_coverage(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per shop, how many payment days pass each feature-table condition."""
-    return features.coverage(_rollup(spark, base), _shops(spark, base))
+    return features.coverage(_rollup(spark, base, rollup), _shops(spark, base))
 
 
 # --- output ----------------------------------------------------------------------
@@ -271,32 +290,32 @@ def backfill_features_month(spark: SparkSession, base: str, month: str = "2024-0
 # --- requests ----------------------------------------------------------------------
 
 
-def history_exists(spark: SparkSession, base: str) -> DataFrame:
+def history_exists(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per feature request: did the shop have payments and views that day."""
-    return requests.history_exists(_requests(spark, base), _rollup(spark, base))
+    return requests.history_exists(_requests(spark, base), _rollup(spark, base, rollup))
 
 
-def history_lookup(spark: SparkSession, base: str) -> DataFrame:
+def history_lookup(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per feature request: the shop's payments and views that day, 0 when none."""
-    return requests.history_lookup(_requests(spark, base), _rollup(spark, base))
+    return requests.history_lookup(_requests(spark, base), _rollup(spark, base, rollup))
 
 
-def request_features(spark: SparkSession, base: str) -> DataFrame:
+def request_features(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per feature request: 14 days of history and whether it is complete."""
-    return requests.request_history(_requests(spark, base), _rollup(spark, base))
+    return requests.request_history(_requests(spark, base), _rollup(spark, base, rollup))
 
 
 # --- profiles and segments -----------------------------------------------------------
 
 
-def dense_daily_pay(spark: SparkSession, base: str) -> DataFrame:
+def dense_daily_pay(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Every day of each shop's payment span, 0 for days without events."""
-    return profiles.dense_daily_series(_rollup(spark, base))
+    return profiles.dense_daily_series(_rollup(spark, base, rollup))
 
 
-def rolling_7day_pay(spark: SparkSession, base: str) -> DataFrame:
+def rolling_7day_pay(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Trailing seven-calendar-day payment and view totals per payment day."""
-    return profiles.rolling_totals(_rollup(spark, base), 7)
+    return profiles.rolling_totals(_rollup(spark, base, rollup), 7)
 
 
 def week_over_week_pay(spark: SparkSession, base: str) -> DataFrame:
@@ -319,19 +338,19 @@ def shop_history_summary(spark: SparkSession, base: str) -> DataFrame:
     return profiles.history_summary(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"))
 
 
-def view_only_days(spark: SparkSession, base: str) -> DataFrame:
+def view_only_days(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Days with views but no payments."""
-    return profiles.view_only_days(_rollup(spark, base))
+    return profiles.view_only_days(_rollup(spark, base, rollup))
 
 
-def view_to_pay_ratio(spark: SparkSession, base: str) -> DataFrame:
+def view_to_pay_ratio(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Payments per view on days with both."""
-    return profiles.view_to_pay_ratio(_rollup(spark, base))
+    return profiles.view_to_pay_ratio(_rollup(spark, base, rollup))
 
 
-def platform_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+def platform_daily_totals(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Platform-wide daily payments, views, paying and viewed shops."""
-    return profiles.platform_totals(_rollup(spark, base))
+    return profiles.platform_totals(_rollup(spark, base, rollup))
 
 
 def _pay_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -442,9 +461,9 @@ def approx_top_shops(spark: SparkSession, base: str) -> DataFrame:
 FORECAST_SPLIT = "2024-05-01"
 
 
-def naive_forecast_error(spark: SparkSession, base: str) -> DataFrame:
+def naive_forecast_error(spark: SparkSession, base: str, rollup: str | None = None) -> DataFrame:
     """Per shop, the error of yesterday's and last week's payments as forecasts."""
-    return forecast.naive_errors(_rollup(spark, base))
+    return forecast.naive_errors(_rollup(spark, base, rollup))
 
 
 def pay_forecast_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -611,9 +630,21 @@ def fn_date_string_compare(spark: SparkSession, base: str) -> DataFrame:
 # --- added reports ---------------------------------------------------------------------
 
 
-def weekly_distinct_payers(spark: SparkSession, base: str) -> DataFrame:
-    """Payments and estimated distinct payers per shop and ISO week, from daily sketches."""
-    return approx.weekly_distinct_payers(approx.daily_payer_sketches(_pay_rows(spark, base)))
+def daily_payer_sketches(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Save one sketch of the paying users per shop and day at ``output``."""
+    write_table(approx.daily_payer_sketches(_pay_rows(spark, base)), output)
+    return spark.read.parquet(output)
+
+
+def weekly_distinct_payers(spark: SparkSession, base: str, sketches: str | None = None) -> DataFrame:
+    """Payments and estimated distinct payers per shop and ISO week.
+
+    They come from the daily sketches saved at ``sketches``, without the log;
+    if no path is given, the sketches are saved first.
+    """
+    if sketches:
+        return approx.weekly_distinct_payers(spark.read.parquet(sketches))
+    return approx.weekly_distinct_payers(daily_payer_sketches(spark, base, fresh_path(spark, "payer_sketches")))
 
 
 def shop_day_anomalies(spark: SparkSession, base: str) -> DataFrame:

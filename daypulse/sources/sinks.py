@@ -151,7 +151,7 @@ def read_table_back(
     if fmt == "csv":
         if schema is None:
             raise ValueError("reading CSV needs an explicit schema")
-        return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path).select(*schema.fieldNames())
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
     return df if schema is None else df.select(*schema.fieldNames())

@@ -74,6 +74,16 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+# Declared types of a saved daily rollup.
+ROLLUP_SCHEMA = T.StructType(
+    [
+        T.StructField("shop_id", T.LongType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("pay_events", T.LongType()),
+        T.StructField("view_events", T.LongType()),
+    ]
+)
+
 # Declared schema of each input table.
 DECLARED = {PAY: EVENT_SCHEMA, VIEW: EVENT_SCHEMA, SHOPS: SHOP_SCHEMA, REQUESTS: REQUEST_SCHEMA}
 
@@ -98,6 +108,12 @@ def read_declared(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(base, name))
 
 
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The daily payment and view counts saved at ``path``."""
+    require_columns(spark.read.parquet(path), path, ROLLUP_SCHEMA.fieldNames())
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(path)
+
+
 def require_columns(df: DataFrame, table: str, columns) -> DataFrame:
     """Fail with a message naming the table and column if one is missing."""
     present = set(df.columns)

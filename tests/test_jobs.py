@@ -162,3 +162,22 @@ def test_day_of_accepts_every_time_type(spark):
     assert (row.ntz, row.ltz, row.d, row.text, row.bad) == (day, day, day, day, None)
     with pytest.raises(TypeError):
         day_of(spark.range(1), "id")
+
+
+def test_jobs_start_from_a_saved_rollup(spark):
+    """With a saved rollup, jobs give the same rows and need no event logs."""
+    base = data_dir("sf0.001")
+    saved, without_logs = fresh_path(spark, "rollup"), fresh_path(spark, "inputs")
+    jobs.daily_rollup(spark, base, saved)
+    for name in (tables.SHOPS, tables.REQUESTS):
+        spark.read.parquet(tables.table_path(base, name)).write.parquet(tables.table_path(without_logs, name))
+    for job in (jobs.features_strict, jobs.features_zero_fill, jobs.request_features, jobs.dense_daily_pay):
+        assert spark_rows(job(spark, without_logs, rollup=saved)) == spark_rows(job(spark, base))
+
+
+def test_weekly_payers_from_saved_sketches(spark):
+    base = data_dir("sf0.001")
+    saved = fresh_path(spark, "sketches")
+    jobs.daily_payer_sketches(spark, base, saved)
+    weekly = jobs.weekly_distinct_payers(spark, fresh_path(spark, "no_inputs"), sketches=saved)
+    assert spark_rows(weekly) == spark_rows(jobs.weekly_distinct_payers(spark, base))
