@@ -59,6 +59,14 @@ def pay_series(pay: DataFrame, key: str = KEY, time: str = "timestamp") -> DataF
     )
 
 
+def count_tagged(events: DataFrame, *keys: str) -> DataFrame:
+    """Payments and views per ``keys`` of rows tagged ``is_pay``; NULL where there are none."""
+    return events.groupBy(*keys).agg(
+        F.sum(F.when(F.col("is_pay"), F.lit(1))).alias("pay_events"),
+        F.sum(F.when(~F.col("is_pay"), F.lit(1))).alias("view_events"),
+    )
+
+
 def daily_rollup(
     pay: DataFrame, view: DataFrame, key: str = KEY, time: str = "timestamp"
 ) -> DataFrame:
@@ -74,10 +82,7 @@ def daily_rollup(
         .withColumn("is_pay", F.lit(True))
         .unionByName(counted_days(view, key, time).withColumn("is_pay", F.lit(False)))
     )
-    return tagged.groupBy(key, "date").agg(
-        F.sum(F.when(F.col("is_pay"), F.lit(1))).alias("pay_events"),
-        F.sum(F.when(~F.col("is_pay"), F.lit(1))).alias("view_events"),
-    )
+    return count_tagged(tagged, key, "date")
 
 
 def activity_span(series: DataFrame, key: str = KEY, value: str = "pay_events") -> DataFrame:

@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypulse.operators.daily import count_tagged
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
 from daypulse.sources.sinks import hadoop_path
@@ -96,14 +97,7 @@ def merge_arrivals(pay: DataFrame, view: DataFrame, table: str, days: Sequence[s
     days = [d for d in days if folded is None or d > folded]
     if not days:
         return
-    deltas = (
-        _batch_rows(pay, view, days)
-        .groupBy(ARRIVAL, *KEY)
-        .agg(
-            F.sum(F.when(F.col("is_pay"), F.lit(1))).alias("pay_events"),
-            F.sum(F.when(~F.col("is_pay"), F.lit(1))).alias("view_events"),
-        )
-    )
+    deltas = count_tagged(_batch_rows(pay, view, days), ARRIVAL, *KEY)
     (
         deltas.hint("rebalance", ARRIVAL)
         .write.mode("overwrite")

@@ -1,20 +1,20 @@
 """Output tables kept current by streaming micro-batches.
 
 Plain Parquet has no row-level MERGE, so a streaming job keeps its output as a
-change log: every micro-batch writes the rows it changed into its own folder
+change log: every micro-batch writes its changes into its own folder
 ``batch_id=<n>``. Writing that folder with ``overwrite`` makes a replayed batch
 (after a crash, Spark re-runs the batch with the same id and the same input)
 replace its earlier attempt, which gives exactly-once output together with the
-query's checkpoint. The current table is the latest version of each key.
+query's checkpoint.
 
 Two kinds of change are kept:
 
-* row changes - one row per key with its new values (``latest_rows``);
+* additions - one row per key with what the batch adds to its counts (``summed_rows``);
 * group replacements - all rows of a group, such as every feature row of a
   shop, plus a marker row per replaced group, so rows that disappear are
   dropped too (``latest_groups``).
 
-A log grows with every batch, so ``compact_rows`` and ``compact_groups``
+A log grows with every batch, so ``compact_sums`` and ``compact_groups``
 write the current table as a snapshot ``<log>_snapshots/upto=<n>``; readers
 start from the newest complete snapshot and add only the later batches.
 """
@@ -37,9 +37,11 @@ def batch_folder(table: str, batch_id: int) -> str:
     return os.path.join(table, f"{BATCH}={batch_id}")
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's changes; a replay of the batch overwrites them."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's changes and return them as saved; a replay of the batch overwrites them."""
+    folder = batch_folder(table, batch_id)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _snapshots(table: str) -> str:
@@ -80,7 +82,7 @@ def _limit(upto: int | None, below: int | None) -> int | None:
     return min(limits) if limits else None
 
 
-def latest_rows(
+def summed_rows(
     spark: SparkSession,
     table: str,
     key: Sequence[str],
@@ -88,15 +90,14 @@ def latest_rows(
     upto: int | None = None,
     snapshot_below: int | None = None,
 ) -> DataFrame:
-    """The current version of every key: its values from the latest batch.
+    """Every key with its values summed over the batches; NULL where no batch has one.
 
     ``upto`` reads the table as of that batch; ``snapshot_below`` limits which
     snapshots may be used (compaction never reads the snapshot it writes).
     """
     snapshot = newest_snapshot(spark, table, _limit(upto, snapshot_below))
     changes = _with_snapshot(spark, table, snapshot, upto)
-    latest = F.max_by(F.struct(*values), F.col(BATCH))
-    return changes.groupBy(*key).agg(latest.alias("_v")).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return changes.groupBy(*key).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def latest_groups(
@@ -118,9 +119,9 @@ def latest_groups(
     return rows.join(markers, [group, BATCH], "left_semi").drop(BATCH)
 
 
-def compact_rows(spark: SparkSession, table: str, key: Sequence[str], values: Sequence[str], upto: int) -> None:
-    """Snapshot the current rows as of batch ``upto``."""
-    current = latest_rows(spark, table, key, values, upto, snapshot_below=upto)
+def compact_sums(spark: SparkSession, table: str, key: Sequence[str], values: Sequence[str], upto: int) -> None:
+    """Snapshot the sums as of batch ``upto``."""
+    current = summed_rows(spark, table, key, values, upto, snapshot_below=upto)
     current.write.mode("overwrite").parquet(os.path.join(_snapshots(table), f"upto={upto}"))
 
 

@@ -1,11 +1,11 @@
 """Streaming daily counts and strict features over arriving event logs.
 
-Both logs are read as file streams with their declared schema, tagged, and
-counted per ``(shop, day)`` in Spark's state store, so a late row updates the
-day it belongs to however late it arrives. Each micro-batch's changed counts
-go to a change log (see ``daypulse.streaming.changelog``); progress is kept in
-the query's checkpoint, so a stopped job restarts where it left off and a
-replayed batch overwrites its own earlier output.
+Both logs are read as file streams with their declared schema and tagged. Each
+micro-batch counts its own rows per ``(shop, day)`` and adds these counts to a
+change log (see ``daypulse.streaming.changelog``). Readers sum them, so a late
+row counts for the day it belongs to however late it arrives, and the query
+keeps no state. Progress is kept in the query's checkpoint, so a stopped job
+restarts where it left off and a replayed batch overwrites its own earlier output.
 
 ``on_time_hours`` turns the job into one that counts only rows received at
 most that many hours after their event time and writes the later rows to a
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daypulse.operators.daily import count_tagged
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
 from daypulse.sources.sinks import hadoop_path
 from daypulse.sources.tables import EVENT_SCHEMA
-from daypulse.streaming.changelog import compact_groups, compact_rows, latest_groups, latest_rows, write_batch
+from daypulse.streaming.changelog import compact_groups, compact_sums, latest_groups, summed_rows, write_batch
 
 KEY = ("shop_id", "date")
 COUNTS = ("pay_events", "view_events")
@@ -58,19 +59,12 @@ def _late(on_time_hours: float) -> F.Column:
     return delay > F.lit(int(on_time_hours * MICROS_PER_HOUR))
 
 
-def daily_count_stream(pay: DataFrame, view: DataFrame, on_time_hours: float | None = None) -> DataFrame:
-    """Streaming ``shop_id, date, pay_events, view_events`` (NULL when no events)."""
+def tagged_days(pay: DataFrame, view: DataFrame, on_time_hours: float | None = None) -> DataFrame:
+    """Countable rows of both logs as ``shop_id, date, is_pay``."""
     rows = _tagged(pay, view).where(F.col("shop_id").isNotNull() & F.col("timestamp").isNotNull())
     if on_time_hours is not None:
         rows = rows.where(~_late(on_time_hours))
-    return (
-        rows.select("shop_id", F.to_date("timestamp").alias("date"), "is_pay")
-        .groupBy(*KEY)
-        .agg(
-            F.sum(F.when(F.col("is_pay"), F.lit(1))).alias("pay_events"),
-            F.sum(F.when(~F.col("is_pay"), F.lit(1))).alias("view_events"),
-        )
-    )
+    return rows.select("shop_id", F.to_date("timestamp").alias("date"), "is_pay")
 
 
 def _paths(output: str) -> dict[str, str]:
@@ -108,30 +102,26 @@ def start_daily_counts(
     paths = _paths(output)
     pay = read_log_stream(spark, pay_path, max_files_per_trigger)
     view = read_log_stream(spark, view_path, max_files_per_trigger)
-    counts = daily_count_stream(pay, view, on_time_hours)
+    events = tagged_days(pay, view, on_time_hours)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, paths["counts"], batch_id)
+        counted = write_batch(count_tagged(batch, *KEY), paths["counts"], batch_id)
         if shops is not None:
-            touched = batch.select("shop_id").distinct()
-            rollup = latest_rows(spark, paths["counts"], KEY, COUNTS).join(touched, "shop_id", "left_semi")
+            touched = counted.select("shop_id").distinct()
+            rollup = summed_rows(spark, paths["counts"], KEY, COUNTS).join(touched, "shop_id", "left_semi")
             write_batch(build_features(rollup, shops, STRICT), paths["features"], batch_id)
             write_batch(touched, paths["replaced"], batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_rows(spark, paths["counts"], KEY, COUNTS, batch_id)
+            compact_sums(spark, paths["counts"], KEY, COUNTS, batch_id)
             if shops is not None:
                 compact_groups(spark, paths["features"], paths["replaced"], "shop_id", batch_id)
-        batch.unpersist()
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
     queries = [
         trigger(
-            counts.writeStream.outputMode("update")
-            .foreachBatch(apply)
-            .option("checkpointLocation", paths["checkpoint"])
+            events.writeStream.foreachBatch(apply).option("checkpointLocation", paths["checkpoint"])
         ).start()
     ]
     if on_time_hours is not None:
@@ -160,7 +150,7 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
     """The daily counts table as of the last committed batch."""
-    return latest_rows(spark, _paths(output)["counts"], KEY, COUNTS)
+    return summed_rows(spark, _paths(output)["counts"], KEY, COUNTS)
 
 
 def late_rows(spark: SparkSession, output: str) -> DataFrame:
