@@ -3,20 +3,15 @@
 * distinct payers per shop-day with HyperLogLog sketches (mergeable, so daily
   sketches can later be unioned into weekly or monthly estimates);
 * daily payment quantiles per shop with Spark's Greenwald-Khanna aggregate;
-* heavy-hitter shops in one pass with Misra-Gries summaries: each task keeps at
-  most ``k`` counters over its rows, the summaries are summed per shop, and
-  every estimate undercounts by at most ``N / (k + 1)`` (Agarwal et al.,
-  "Mergeable Summaries", PODS 2012).
+* heavy-hitter shops in one pass with Spark's mergeable frequent-items summaries.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 KEY = "shop_id"
 
@@ -70,51 +65,23 @@ def daily_pay_quantiles(pay_series: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.LongType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-task Misra-Gries summary over Arrow batches of one key column."""
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["key"].dropna()
-            total += len(keys)
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        rows = pd.DataFrame({"key": summary.index.astype("int64"), "count": summary.values, "is_total": False})
-        totals = pd.DataFrame({"key": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([rows, totals], ignore_index=True).astype({"key": "Int64"})
-
-    return summarize
-
-
 def heavy_hitters(keys: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Keys holding at least ``share`` of all non-NULL keys, with estimated counts.
 
     ``keys`` has one column ``key``. Every key with count ``>= share * N`` is
     reported, none below ``(share - error) * N``, and estimates are within
-    ``error * N`` of the true count. The summaries are checkpointed to the
-    session's checkpoint folder so the log is read once for both the total and
-    the estimates.
+    ``error * N`` of the true count. One pass: each task keeps a summary of
+    bounded size, and only the summaries are merged.
     """
-    counters = math.ceil(1 / error)
-    summaries = keys.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA).checkpoint(eager=True)
-    total = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0
-    threshold = share * total - total / (counters + 1)
+    # At most so many keys can reach the share. A summary with room for n keys
+    # is off by at most 3.5 / n of all rows.
+    most = math.ceil(1 / (share - error))
+    tracked = math.ceil(3.5 / error)
+    top = F.expr(f"approx_top_k(key, {most}, {tracked})")
     return (
-        summaries.where(~F.col("is_total"))
-        .groupBy("key")
-        .agg(F.sum("count").alias("estimate"))
-        .where(F.col("estimate") >= F.lit(max(threshold, 1e-9)))
+        keys.where(F.col("key").isNotNull())
+        .agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+        .select("total", F.inline("top").alias("key", "estimate"))
+        .where(F.col("estimate") >= F.lit(share) * F.col("total"))
+        .select("key", "estimate")
     )

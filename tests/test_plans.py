@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from compare import data_dir
+from daypulse import jobs
 from daypulse.operators.daily import daily_rollup
 from daypulse.operators.lags import calendar_lags
 from daypulse.sources.tables import load_inputs
@@ -41,3 +42,8 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_text(daily_rollup(inputs.pay, inputs.view))
     assert "user_id" not in plan and "received_at" not in plan
     assert "PushedFilters: [IsNotNull(timestamp), IsNotNull(shop_id)]" in plan
+
+
+def test_top_shops_are_found_without_python(spark):
+    plan = plan_text(jobs.approx_top_shops(spark, data_dir("sf0.001")))
+    assert "Python" not in plan and "MapIn" not in plan
