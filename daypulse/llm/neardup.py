@@ -11,6 +11,12 @@ few members of its region at each depth, chosen alike for all: the smallest id
 and some at random. Those are its neighbours with the longest common prefix
 where a region is small, and they connect a large group of copies without
 comparing all its pairs. Every candidate pair is confirmed on the full sets.
+
+Some pairs of a crowded region are then still uncompared, such as two copies
+amid thousands of texts that share only their boilerplate. Members of crowded
+regions that are not connected yet are therefore joined on the rarest shingles
+of their sets. Similar sets always have one of those in common, so no pair of
+a region is missed, however many members it has.
 """
 
 from __future__ import annotations
@@ -35,6 +41,11 @@ DEPTHS = (4, 8, 12, 16)
 # Least share of equal signature values for a pair to be compared in full. For
 # pairs at a similarity of 0.8 the share is lower once in about 100,000 pairs.
 SIGNATURE_SHARE = 0.58
+# Shingles are counted in this many cells. Counts only decide which shingles
+# are looked at first, so two shingles in one cell do no harm.
+COUNT_CELLS = 1 << 20
+# Documents on either side of a join that one cell of a common shingle holds, about.
+CELL_DOCUMENTS = 1000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Region members are the least ids after flipping these bits.
@@ -116,11 +127,17 @@ def _chosen(flip: int) -> Column:
     return F.min(F.col("id").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip))
 
 
-def candidates(documents: DataFrame) -> DataFrame:
+def shared_regions(documents: DataFrame) -> DataFrame:
+    """Regions of several documents: ``(region, n, chosen)`` with the members that all others are compared with."""
+    members = documents.select("id", F.explode("regions").alias("region"))
+    chosen = F.array_distinct(F.array(*map(_chosen, _FLIPS)))
+    return members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), chosen.alias("chosen")).where("n > 1")
+
+
+def candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
     """Pairs ``(left, right)`` of ids whose signatures meet in the forest and agree enough."""
     members = documents.select("id", F.explode("regions").alias("region"))
-    chosen = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.array(*map(_chosen, _FLIPS)).alias("chosen"))
-    met = members.join(chosen.where("n > 1"), "region").select("id", F.explode("chosen").alias("other"))
+    met = members.join(shared, "region").select("id", F.explode("chosen").alias("other"))
     pairs = (
         met.where("id != other").select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right")).distinct()
     )
@@ -131,6 +148,106 @@ def candidates(documents: DataFrame) -> DataFrame:
     return pairs.join(left, "left").join(right, "right").where(equal >= SIGNATURE_SHARE * HASHES).select("left", "right")
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            np.add.at(counts, shingles(text) % np.uint64(COUNT_CELLS), 1)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], names=["cell", "n"])
+
+
+def rarest(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, rarest first: as many as a similar set cannot all lack."""
+    ordered = hashes[np.argsort(counts[hashes % np.uint64(len(counts))], kind="stable")]
+    return ordered[: len(hashes) + percent * len(hashes) // -100 + 1]
+
+
+def _rare_shingles(counts: np.ndarray, percent: int):
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(t) for t in batch.column("text").to_pylist()]
+            rare = [rarest(s, counts, percent) for s in sets]
+            lengths = [len(r) for r in rare]
+            rows = np.repeat(np.arange(len(sets)), lengths)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)),
+                    batch.column("id").take(pa.array(rows)),
+                    batch.column("component").take(pa.array(rows)),
+                    pa.array(np.repeat([len(s) for s in sets], lengths).astype(np.int64)),
+                    pa.array(np.concatenate([*map(np.arange, lengths), np.zeros(0, np.int64)]).astype(np.int64)),
+                ],
+                names=["shingle", "id", "component", "size", "place"],
+            )
+
+    return look_up
+
+
+def unconnected_pairs(texts: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(left, right)`` of ``crowded`` that may be similar and have different components.
+
+    ``crowded`` has ``(id, component)``. No similar pair is left out: in one
+    order of all shingles, the first one that two similar sets have in common
+    is among the rarest of both, and enough shingles follow it in each.
+    """
+    members = texts.join(crowded, "id")
+    counts = np.zeros(COUNT_CELLS, np.int32)
+    found = members.select("text").mapInArrow(_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
+    kind = "shingle long, id long, component long, size long, place long"
+    path = fresh_path(texts.sparkSession, "rare-shingles")
+    members.select("id", "component", "text").mapInArrow(_rare_shingles(counts, percent), kind).write.parquet(path)
+    rare = texts.sparkSession.read.parquet(path)
+
+    # One side of each pair is outside the largest component that has the shingle.
+    largest = (
+        rare.groupBy("shingle", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"))
+        .where("all > largest.n")
+        .select(
+            "shingle",
+            F.col("largest.component").alias("main"),
+            F.expr(f"(all - largest.n) div {CELL_DOCUMENTS} + 1").alias("left_cells"),
+            F.expr(f"all div {CELL_DOCUMENTS} + 1").alias("right_cells"),
+        )
+    )
+    # A common shingle is split into a grid of cells, and each pair meets in one of them.
+    placed = rare.join(largest, "shingle")
+    row, column = (F.pmod(F.xxhash64("id"), F.col(c)) for c in ("left_cells", "right_cells"))
+    left = placed.where("component != main").select(
+        "shingle",
+        row.alias("row"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("right_cells") - 1)).alias("column"),
+        F.struct("id", "component", "size", "place", "main").alias("a"),
+    )
+    right = placed.select(
+        "shingle",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("left_cells") - 1)).alias("row"),
+        column.alias("column"),
+        F.struct("id", "component", "size", "place").alias("b"),
+    )
+    enough = f"{100 + percent} * least(a.size - a.place, b.size - b.place) >= {percent} * (a.size + b.size)"
+    once = "a.component != b.component and (b.component = a.main or a.id < b.id)"
+    return (
+        left.join(right, ["shingle", "row", "column"])
+        .where(f"{once} and {enough}")
+        .select(F.least("a.id", "b.id").alias("left"), F.greatest("a.id", "b.id").alias("right"))
+        .distinct()
+    )
+
+
+def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs whose full sets are similar."""
+    involved = pairs.select(F.col("left").alias("id")).union(pairs.select("right")).distinct()
+    sets = texts.join(involved, "id", "left_semi").mapInArrow(_full_sets, "id long, hashes binary")
+    left = sets.select(F.col("id").alias("left"), F.col("hashes").alias("left_set"))
+    right = sets.select(F.col("id").alias("right"), F.col("hashes").alias("right_set"))
+    return pairs.join(left, "left").join(right, "right").mapInArrow(_confirmed(percent), "left long, right long")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every row of ``df``.
 
@@ -152,15 +269,20 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("first"))
     firsts = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    pairs = candidates(firsts).checkpoint()
-    involved = pairs.select(F.col("left").alias("id")).union(pairs.select("right")).distinct()
-    sets = texts.join(involved, "id", "left_semi").mapInArrow(_full_sets, "id long, hashes binary")
-    left = sets.select(F.col("id").alias("left"), F.col("hashes").alias("left_set"))
-    right = sets.select(F.col("id").alias("right"), F.col("hashes").alias("right_set"))
-    links = pairs.join(left, "left").join(right, "right").mapInArrow(_confirmed(percent), "left long, right long")
-
+    shared = shared_regions(firsts).checkpoint()
+    links = _links(texts, candidates(firsts, shared).checkpoint(), percent)
     alike = filled.join(classes, ["n_shingles", "set_a", "set_b"]).select(F.col("id").alias("left"), F.col("first").alias("right"))
     components = connected(links.union(alike.where("left != right")))
+
+    # Where at most one member was not chosen, all pairs have been compared.
+    crowded = firsts.select("id", F.explode("regions").alias("region")).join(
+        shared.where("n > size(chosen) + 1"), "region", "left_semi"
+    )
+    crowded = crowded.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
+    crowded = crowded.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+    pairs = unconnected_pairs(texts, crowded, percent).checkpoint()
+    if not pairs.isEmpty():
+        components = connected(components.union(_links(texts, pairs, percent)))
     component = F.coalesce("component", "id")
     return sketches.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(key),

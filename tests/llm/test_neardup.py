@@ -45,6 +45,18 @@ def test_equals_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {root for _, root in brute_force(texts, 80).values()}
 
 
+def test_copies_amid_many_texts_with_the_same_boilerplate(spark):
+    # Made-up texts: all share 100 of 142 shingles, and each even one shares 114 of 128 with the next.
+    boilerplate = " ".join(f"b{i}" for i in range(104))
+    rows = []
+    for i in range(6000):
+        tail = [f"t{i // 2 if k < 14 and i < 600 else i + 6000}x{k}" for k in range(21)]
+        rows.append((i, f"{boilerplate} {' '.join(tail)}"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(df, percent=85).collect()}
+    assert got == {i: i - i % 2 if i < 600 else i for i in range(6000)}
+
+
 def test_null_and_repeated_ids_and_empty_table(spark):
     rows = [(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "a b c")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
