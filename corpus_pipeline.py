@@ -13,7 +13,7 @@ from daypulse.llm.decontamination import without_benchmark
 from daypulse.llm.mixing import mixed_order
 from daypulse.llm.neardup import without_near_duplicates
 from daypulse.llm.rows import read_table
-from daypulse.llm.sharding import shard_rows
+from daypulse.llm.sharding import shard_mixed_rows
 from daypulse.llm.toxicity import without_toxic
 from daypulse.sources.workspace import fresh_path
 
@@ -34,13 +34,13 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in an order that mixes their sources to the target weights."""
+    """The documents with their places in an order that mixes their sources to the target weights."""
     return mixed_order(docs)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with the shard and the slot they are stored in."""
-    return shard_rows(docs, "doc_id")
+    """The documents with the shard and the slot they are stored in, each shard in the mixed order."""
+    return shard_mixed_rows(docs, "doc_id")
 
 
 STAGES = [

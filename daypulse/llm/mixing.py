@@ -121,6 +121,5 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_order(docs: DataFrame) -> DataFrame:
-    """The same documents, sorted so that any stretch of them has the target mix."""
-    mixed = mix_sources(docs, "source", "doc_id", smoothed_weights(docs, "source"))
-    return mixed.orderBy("mix_slot", "mix_place").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents with ``mix_slot`` and ``mix_place``: in their order any stretch has the target mix."""
+    return mix_sources(docs, "source", "doc_id", smoothed_weights(docs, "source"))

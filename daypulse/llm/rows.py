@@ -53,14 +53,21 @@ def ranked(df: DataFrame, group: str, order: str, rank: str, buckets: int = RANK
     group of its own.
     """
     part = F.pmod(F.coalesce(F.col(order), F.lit(0)), F.lit(buckets))
-    parts = df.groupBy(F.col(group).alias("__group"), part.alias("__bucket")).agg(F.count(F.lit(1)).alias("__n"))
+    return numbered(df.withColumn("__part", part), group, "__part", [order], rank).drop("__part")
+
+
+def numbered(df: DataFrame, group: str, part: str, order: Sequence[str], rank: str) -> DataFrame:
+    """Add ``rank``, a gapless number from 0 within each ``group``, by ``part`` and then ``order``.
+
+    Only the rows of one part are ranked in one task, so parts should be small.
+    """
+    parts = df.groupBy(F.col(group).alias("__group"), F.col(part).alias("__bucket")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("__group").orderBy("__bucket")
     shifts = parts.select("__group", "__bucket", (F.sum("__n").over(before) - F.col("__n")).alias("__before"))
-    inside = Window.partitionBy(group, "__part").orderBy(order)
+    inside = Window.partitionBy(group, part).orderBy(*order)
     return (
-        df.withColumn("__part", part)
-        .withColumn("__place", F.row_number().over(inside))
-        .join(shifts, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__part") == F.col("__bucket")))
+        df.withColumn("__place", F.row_number().over(inside))
+        .join(shifts, F.col(group).eqNullSafe(F.col("__group")) & (F.col(part) == F.col("__bucket")))
         .withColumn(rank, F.col("__before") + F.col("__place") - 1)
-        .drop("__part", "__place", "__group", "__bucket", "__before")
+        .drop("__place", "__group", "__bucket", "__before")
     )

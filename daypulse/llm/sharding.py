@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daypulse.llm.rows import packed, read_table, row_hash, unpacked
+from daypulse.llm.rows import numbered, packed, read_table, row_hash, unpacked
 
 SHARDS = 16
 VIRTUAL_NODES = 128
 # The ring has 2^32 positions, cut into equal cells in which arcs are looked up.
 RING = 1 << 32
 CELLS = 4096
+# Time slots of a mixed order whose rows are numbered together.
+STRETCH = 1000
 
 
 def ring_arcs(spark: SparkSession, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
@@ -155,6 +157,21 @@ def shard_rows(df: DataFrame, key: str, shards: int = SHARDS, virtual_nodes: int
     return placed.select(*unpacked("row", df.columns, {"shard": F.col("shard").cast("int"), "slot": slot.cast("long")}))
 
 
+def shard_mixed_rows(df: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
+    """Like ``shard_rows``, for rows with ``mix_slot`` and ``mix_place``, which give way to ``shard`` and ``slot``.
+
+    The slots of each shard follow the mixed order, so that every shard is
+    read in the target mix.
+    """
+    dealt = shard_rows(df, key, shards)
+    rows = dealt.select(
+        packed(dealt).alias("row"), "shard", "mix_slot", "mix_place", F.expr(f"mix_slot div {STRETCH}").alias("stretch")
+    )
+    placed = numbered(rows, "shard", "stretch", ["mix_slot", "mix_place"], "slot")
+    kept = [c for c in df.columns if c not in ("mix_slot", "mix_place")]
+    return placed.select(*unpacked("row", kept, {"shard": F.col("shard"), "slot": F.col("slot")}))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 16 shards whose row counts differ by one at most."""
     text = F.coalesce(F.col("text"), F.lit(""))

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 
@@ -17,6 +18,19 @@ def test_every_stage_passes_on_whole_documents(spark, scale):
     assert 0.6 * docs.count() < kept.count() < docs.count()
 
 
+def test_every_shard_is_read_in_the_target_mix(spark):
+    rows = [(i, "small" if i % 10 == 0 else "big") for i in range(16000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        docs = stage(spark, docs, "")
+    assert docs.columns == ["doc_id", "source", "shard", "slot"]
+    dealt = docs.collect()
+    assert sorted((r["shard"], r["slot"]) for r in dealt) == [(i, k) for i in range(16) for k in range(1000)]
+    # By the square roots of their sizes, the small source has a quarter of the rows until it runs out.
+    start = Counter(r["shard"] for r in dealt if r["slot"] < 300 and r["source"] == "small")
+    assert all(45 < start[i] < 105 for i in range(16))
+
+
 def test_no_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = read_table(spark, folder, "documents").limit(0)
