@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm.graphs import connected
-from daypulse.llm.rows import read_table
+from daypulse.llm.rows import packed, read_table, row_hash, unpacked
 from daypulse.llm.words import mixed, run_hashes, word_hashes
 from daypulse.sources.workspace import fresh_path
 
@@ -298,6 +298,23 @@ def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate group, its smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents with one of each near-duplicate group, its smallest id.
+
+    Rows are told apart by id and text, so repeated and NULL ids are compared
+    like all others; a NULL id is kept only where its group has no other.
+    Texts without a word are all kept.
+    """
+    rows = docs.select(packed(docs).alias("row"), F.xxhash64("doc_id", "text").alias("key"), row_hash(docs).alias("tie"))
+    path = fresh_path(docs.sparkSession, "repeated-rows")
+    counts = rows.where(F.col("row.text").rlike(r"\S")).groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    counts.where("copies > 1").select("key").write.parquet(path)
+    repeated = docs.sparkSession.read.parquet(path)
+    once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", "tie").alias("row"))
+    rows = rows.join(repeated, "key", "left_anti").select("key", "row").union(once)
+
+    groups = near_duplicates(rows.select("key", "row.text"), "key")
+    members = groups.where("n_shingles > 0").join(rows.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    firsts = members.groupBy("component_id").agg(first).select("first.key")
+    others = members.join(firsts, "key", "left_anti").select("key")
+    return rows.join(others, "key", "left_anti").select(*unpacked("row", docs.columns))

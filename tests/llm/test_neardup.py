@@ -65,6 +65,14 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     assert near_duplicates(df.limit(0)).collect() == []
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    rows = [(None, "a b c", "x"), (None, "a b c", "x"), (3, "a b c", "x"), (3, "a b c", "y"), (4, "a b c", "x")]
+    rows += [(None, "d e f", "x")] * 3 + [(5, "g h i", "x")] * 2 + [(5, "j k l", "x"), (6, None, "x"), (None, "", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = sorted(((r["doc_id"], r["text"]) for r in without_near_duplicates(df).collect()), key=str)
+    assert got == sorted([(3, "a b c"), (None, "d e f"), (5, "g h i"), (5, "j k l"), (6, None), (None, "")], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
