@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from daypulse.llm.mixing import cycle_parts, mix_sources, schedule
+from daypulse.llm.mixing import cycle_parts, mix_documents, mix_sources, schedule
 
 
 def test_every_source_stays_within_a_block_of_its_share():
@@ -29,6 +29,17 @@ def test_all_rows_are_kept_and_the_start_has_the_target_mix(spark):
     assert abs(start["big"] - start["small"]) <= 16
 
 
+def test_thousands_of_sources_keep_their_weights(spark, tmp_path):
+    rows = [(i, f"site{i % 3000}") for i in range(18000)] + [(i, "big") for i in range(18000, 218000)]
+    spark.createDataFrame(rows, "doc_id long, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = mix_documents(spark, str(tmp_path)).orderBy("mix_slot", "mix_place").select("source").collect()
+    assert len(mixed) == len(rows)
+    start = Counter(r["source"] for r in mixed[:6000])
+    # Square roots: 447 for the big source and 2.45 for each of the 3,000 others.
+    assert abs(start.pop("big") - 6000 * 447 / (447 + 3000 * 2.45)) < 64
+    assert len(start) == 3000 and max(start.values()) <= 3
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "id long, source string")
     assert mix_sources(df, "source", "id", {}).collect() == []
