@@ -8,15 +8,16 @@ offset, the text is cut into windows, mostly single words. Windows are aligned
 on their token ids alone, and the results are remembered by those ids, since
 words come back again and again.
 
-How often each pair of ids is linked in the whole corpus is counted in blocks
-of texts. Only the distinct pairs of a block are shuffled, and each block gets
-back the counts of its own pairs, so no task ever holds those of the corpus.
+How often each pair of ids is linked in the whole corpus is counted from the
+distinct pairs of each slice of texts. The counts then go out to all tasks in
+parts of a bounded size, so the texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -25,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +35,15 @@ from daypulse.sources.workspace import fresh_path
 
 # How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Characters of the texts that are counted together as one block.
-BLOCK_CHARACTERS = 1_000_000
-# Windows that each task remembers, some 50 MB.
+# A word with the spaces before it, or spaces at the end.
+WORD = re.compile(" *[^ ]+| +")
+# Characters of the texts that are aligned together.
+SLICE_CHARACTERS = 1_000_000
+# What each task remembers, some 50 MB each.
+REMEMBERED_WORDS = 1 << 18
 REMEMBERED_WINDOWS = 1 << 17
+# Pairs of ids whose counts are in memory at a time, some 50 MB.
+COUNTED_PAIRS = 1 << 21
 
 
 def _byte_letters() -> dict[str, int]:
@@ -70,23 +75,54 @@ class ByteTokens:
         for token, i in ranks.items():
             self.tokens[i] = token
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of the text after a space. They always spell it, as every character is in some part of ``SPLIT``."""
+        return self.encoding.encode_to_numpy(" " + text, disallowed_special=()).view(np.int32)
 
 
 class PieceTokens:
-    """A SentencePiece vocabulary, which puts a space before each text by itself."""
+    """A SentencePiece vocabulary, which puts a space before each text by itself.
+
+    No piece may go on after the end of a word, so that words can be encoded
+    one by one, and each of those remembered only once.
+    """
 
     def __init__(self, path: str):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        if any("▁" in self.model.id_to_piece(i).lstrip("▁") for i in range(self.model.get_piece_size())):
+            raise ValueError(f"pieces of {path} span several words")
         self.tokens = [self._bytes(i) for i in range(self.model.get_piece_size())]
+        self.words: dict[str, bytes | None] = {}
+        # An empty text gets no space in front, so one at the end of a text is encoded after a letter.
+        self.last_space = self.model.encode("a ")[len(self.model.encode("a")) :]
 
     def _bytes(self, i: int) -> bytes:
         piece = self.model.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode("utf-8")
 
-    def encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words with the spaces before them; None where they spell something else."""
+        for word, ids in zip(words, self.model.encode([w[1:] for w in words], num_threads=1)):
+            ids = ids or self.last_space
+            spelled = b"".join(map(self.tokens.__getitem__, ids)) == word.encode("utf-8", "surrogatepass")
+            self.words[word] = np.array(ids, np.int32).tobytes() if spelled else None
+
+    def encode(self, text: str) -> np.ndarray | None:
+        """Token ids of the text after a space; None if they do not spell it."""
+        words = WORD.findall(" " + text)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
+        if new := set(words).difference(self.words):
+            self._learn(list(new))
+        ids = list(map(self.words.__getitem__, words))
+        return None if None in ids else np.frombuffer(b"".join(ids), np.int32)
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in two ascending arrays of the values that both have."""
+    places = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    same = b[places] == a
+    return np.flatnonzero(same), places[same]
 
 
 class Aligner:
@@ -98,7 +134,7 @@ class Aligner:
         self.spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self.sides]
         # How each token is written inside and at the end of its side of a group.
         self.written = [f"{i}{sign}" for side, end in zip(self.sides, "|;") for i in range(len(side.tokens)) for sign in (",", end)]
-        self.windows: dict[tuple[bytes, bytes], tuple[str, list[int]]] = {}
+        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def align_windows(self, windows: Sequence[tuple[bytes, bytes]]) -> None:
         """Remember the groups, as ``a1,a2|b1;``, and the linked pairs of windows given by their ids.
@@ -106,12 +142,13 @@ class Aligner:
         Both sides of a window spell equally many bytes, so all of them can be aligned as one text.
         """
         ids = [np.frombuffer(b"".join(side), np.int32) for side in zip(*windows)]
-        ends = [np.cumsum(n[i]) for n, i in zip(self.lengths, ids)]
-        _, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        links = ((ids[0][last[0]].astype(np.int64) << 32) | ids[1][last[1]]).tolist()
+        last = _shared(*(np.cumsum(n[i]) for n, i in zip(self.lengths, ids)))
+        links = ((ids[0][last[0]].astype(np.int64) << 32) | ids[1][last[1]]).tobytes()
 
         # Write the tokens group by group, those of side A first.
-        is_last = [np.isin(np.arange(len(i)), x, assume_unique=True) for i, x in zip(ids, last)]
+        is_last = [np.zeros(len(i), bool) for i in ids]
+        for marks, x in zip(is_last, last):
+            marks[x] = True
         group = [np.cumsum(x) - x for x in is_last]
         before = np.append(0, last[1] + 1)[group[0]], (last[0] + 1)[group[1]]
         parts = np.empty(len(ids[0]) + len(ids[1]), np.int64)
@@ -121,31 +158,28 @@ class Aligner:
 
         sizes = [np.cumsum([len(w[side]) // 4 for w in windows]) for side in (0, 1)]
         texts = pairwise([0, *(sizes[0] + sizes[1]).tolist()])
-        linked = pairwise([0, *np.searchsorted(last[0], sizes[0]).tolist()])
+        linked = pairwise([0, *(np.searchsorted(last[0], sizes[0]) * 8).tolist()])
         for window, (i, j), (p, q) in zip(windows, texts, linked):
             self.windows[window] = "".join(written[i:j]), links[p:q]
 
-    def encode(self, texts: Sequence[str | None]) -> list[list[list[int]]]:
-        """Token ids of each side; none where a side does not spell the text."""
-        filled = [t or "" for t in texts]
-        wanted = [(" " + t).encode("utf-8", "surrogatepass") for t in filled]
-        found = [side.encode(filled) for side in self.sides]
-        spelled = [[b"".join(map(side.tokens.__getitem__, ids)) for ids in lists] for side, lists in zip(self.sides, found)]
-        right = [bool(t) and a == w == b for t, w, a, b in zip(filled, wanted, *spelled)]
-        return [[ids if ok else [] for ids, ok in zip(lists, right)] for lists in found]
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of each side; none if side B does not spell the text."""
+        if not text or (b := self.sides[1].encode(text)) is None:
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return self.sides[0].encode(text), b
 
     def align(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], list[np.ndarray]]:
         """For each text, the numbers of tokens on both sides, its groups and its links."""
-        lists = self.encode(texts)
+        lists = list(zip(*map(self.encode, texts)))
         counts = [np.array([len(ids) for ids in side]) for side in lists]
-        flat = [np.fromiter(chain.from_iterable(side), np.int32, n.sum()) for side, n in zip(lists, counts)]
+        flat = [np.concatenate(side) for side in lists]
         if not len(flat[0]):
             return *counts, [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
         starts = [np.cumsum(n[ids]) - n[ids] for n, ids in zip(self.lengths, flat)]
         # Every text begins with a space on both sides, so each is cut from the next.
-        marked = [s[spaced[ids]] for s, spaced, ids in zip(starts, self.spaced, flat)]
-        anchors = np.intersect1d(*marked, assume_unique=True)
-        cuts = [np.append(np.searchsorted(s, anchors), len(s)) * 4 for s in starts]
+        marked = [np.flatnonzero(spaced[ids]) for spaced, ids in zip(self.spaced, flat)]
+        anchors = _shared(*(s[m] for s, m in zip(starts, marked)))
+        cuts = [np.append(m[x], len(s)) * 4 for m, x, s in zip(marked, anchors, starts)]
         keys = list(zip(*([raw[i:j] for i, j in pairwise(c.tolist())] for raw, c in zip((f.tobytes() for f in flat), cuts))))
         if len(self.windows) > REMEMBERED_WINDOWS:
             self.windows = {}
@@ -155,9 +189,8 @@ class Aligner:
 
         ends = np.searchsorted(cuts[0], np.cumsum(counts[0]) * 4)
         groups = ["".join([w[0] for w in windows[i:j]])[:-1] for i, j in pairwise([0, *ends.tolist()])]
-        n_links = np.concatenate(([0], np.cumsum([len(w[1]) for w in windows])))
-        links = np.fromiter(chain.from_iterable(w[1] for w in windows), np.int64, n_links[-1])
-        return *counts, groups, np.split(links, n_links[ends[:-1]])
+        links = [np.frombuffer(b"".join([w[1] for w in windows[i:j]]), np.int64) for i, j in pairwise([0, *ends.tolist()])]
+        return *counts, groups, links
 
 
 @lru_cache(maxsize=1)
@@ -165,50 +198,49 @@ def _aligner(byte_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_file, piece_file)
 
 
+def _lists(lists: Sequence[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(x) for x in lists]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists).astype(np.int64)))
+
+
 def _aligned(byte_file: str, piece_file: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = _aligner(byte_file, piece_file), TaskContext.get().partitionId() << 32
+        """One row per text with its distinct pairs, and one per slice with those of all its texts."""
+        aligner = _aligner(byte_file, piece_file)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for first, after in in_slices(texts, BLOCK_CHARACTERS):
+            for first, after in in_slices(texts, SLICE_CHARACTERS):
                 n_a, n_b, groups, links = aligner.align(texts[first:after])
-                pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-                sizes = np.array([len(x) for x in links])
-                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                # The first row of a block also has its distinct pairs.
-                once = np.full(after - first + 1, len(pairs), np.int32)
-                once[0] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(after - first, block)),
-                        batch.column("id").slice(first, after - first),
-                        pa.array(n_a.astype(np.int64)),
-                        pa.array(n_b.astype(np.int64)),
-                        pa.array(sizes.astype(np.int64)),
-                        pa.array(groups, pa.string()),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(places.reshape(-1).astype(np.int32))),
-                        pa.ListArray.from_arrays(pa.array(once), pa.array(pairs)),
-                        pa.ListArray.from_arrays(pa.array(once), pa.array(counts.astype(np.int64))),
-                    ],
-                    names=["block", "id", "n_a", "n_b", "n_groups", "groups", "links", "pairs", "counts"],
-                )
-                block += 1
+                found = [np.unique(x, return_counts=True) for x in (*links, np.concatenate(links))]
+                numbers = [pa.array([*map(int, x), None], pa.int64()) for x in (n_a, n_b, map(len, links))]
+                ids = pa.concat_arrays([batch.column("id").slice(first, after - first), pa.nulls(1, batch.column("id").type)])
+                columns = [ids, *numbers, pa.array([*groups, None], pa.string()), *map(_lists, zip(*found))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_a", "n_b", "n_groups", "groups", "pairs", "counts"])
 
     return align
 
 
-def _with_counts(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Add up the counts of each text's links, given those of all pairs of its block."""
-    order = np.argsort(pairs.column("place").to_numpy())
-    totals, best = (pairs.column(c).to_numpy()[order] for c in ("total", "best"))
-    links = [np.asarray(x, np.int64) for x in texts.column("links").to_numpy()]
-    sums = [pa.array([int(of[x].sum()) for x in links], pa.int64()) for of in (best, totals)]
-    kept = texts.select(["id", "n_a", "n_b", "n_groups", "groups"])
-    return kept.append_column("n_best", sums[0]).append_column("count_sum", sums[1])
+def _added(pairs: np.ndarray, totals: np.ndarray, best: np.ndarray):
+    """Add what the given pairs, in ascending order, contribute to each text."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("pairs")
+            own, counts = (batch.column(c).flatten().to_numpy() for c in ("pairs", "counts"))
+            places = np.minimum(np.searchsorted(pairs, own), len(pairs) - 1)
+            counts = np.where(pairs[places] == own, counts, 0)
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            for name, of in (("n_best", best), ("count_sum", totals)):
+                sums = np.diff(np.concatenate(([0], np.cumsum(counts * of[places])))[ends])
+                both = pa.array(sums + batch.column(name).to_numpy())
+                batch = batch.set_column(batch.schema.get_field_index(name), name, both)
+            yield batch
+
+    return add
 
 
 def align_tokens(
-    df: DataFrame, byte_file: str, piece_file: str, key: str = "doc_id", text: str = "text"
+    df: DataFrame, byte_file: str, piece_file: str, key: str = "doc_id", text: str = "text", digest: bool = False
 ) -> DataFrame:
     """How the tokens of two vocabularies lie in each text: one row per row of ``df``.
 
@@ -218,28 +250,42 @@ def align_tokens(
     ``a1,a2|b1;a3|b2,b3``, and over the links of the text, one per group,
     ``n_best``, those that are the most frequent of their B token in the whole
     corpus, ties included, and ``count_sum``, the sum of their frequencies.
+    With ``digest``, ``groups`` is only the SHA-256 of that text, which saves
+    storing several times the corpus.
 
-    Texts that are NULL or empty, and those that a side cannot spell byte for
+    Texts that are NULL or empty, and those that side B cannot spell byte for
     byte, have no tokens: zeros and an empty ``groups``. Keys may be NULL or
     repeated; other columns are ignored.
     """
     spark = df.sparkSession
     texts = df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    id_kind = texts.schema["id"].dataType.simpleString()
+    numbers = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, counts array<long>"
+    kind = f"id {texts.schema['id'].dataType.simpleString()}, {numbers}"
+    aligned = texts.mapInArrow(_aligned(byte_file, piece_file), kind)
+    if digest:
+        aligned = aligned.withColumn("groups", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise(F.col("groups")))
     path = fresh_path(spark, "aligned-tokens")
-    kind = f"block long, id {id_kind}, n_a long, n_b long, n_groups long, groups string, links array<int>"
-    texts.mapInArrow(_aligned(byte_file, piece_file), f"{kind}, pairs array<long>, counts array<long>").write.parquet(path)
+    aligned.write.parquet(path)
+    rows = spark.read.parquet(path)
 
-    found = spark.read.parquet(path).select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "of"))
-    found = found.select("block", "place", F.col("of.pairs").alias("pair"), F.col("of.counts").alias("n"))
-    totals = found.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
+    found = rows.where("n_a is null").select(F.inline(F.arrays_zip("pairs", "counts")))
+    totals = found.groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("total"))
+    totals = totals.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)).checkpoint()
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     totals = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best"))
-    counted = found.join(totals, "pair").select("block", "place", "total", "best")
-    out = f"id {id_kind}, n_a long, n_b long, n_groups long, groups string, n_best long, count_sum long"
-    blocks = spark.read.parquet(path).drop("pairs", "counts")
-    rows = blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(_with_counts, out)
-    return rows.withColumnRenamed("id", key)
+
+    # The counts are sent out in parts of a bounded size, nearly always a single one.
+    summed = rows.where("n_a is not null").withColumns({n: F.lit(0).cast("long") for n in ("n_best", "count_sum")})
+    parts = totals.count() // COUNTED_PAIRS + 1
+    for part in range(parts):
+        if part:
+            path = fresh_path(spark, "aligned-tokens")
+            summed.write.parquet(path)
+            summed = spark.read.parquet(path)
+        counted = totals.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).orderBy("pair").toArrow()
+        if len(counted):
+            summed = summed.mapInArrow(_added(*(c.to_numpy() for c in counted.columns)), summed.schema)
+    return summed.drop("pairs", "counts").withColumnRenamed("id", key)
 
 
 def align_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -249,10 +295,7 @@ def align_documents(spark: SparkSession, folder: str, tokenizers: str | None = N
     environment variable ``TOKENIZER_DIR``.
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(
-        read_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model"
-    )
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", digest.alias("groups_sha256")
-    )
+    documents = read_table(spark, folder, "documents")
+    aligned = align_tokens(documents, f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model", digest=True)
+    links = F.col("n_groups").alias("n_links")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

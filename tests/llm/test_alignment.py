@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from daypulse.llm import alignment
 from daypulse.llm.alignment import Aligner, align_tokens
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -51,7 +52,9 @@ def by_hand(texts):
     return rows
 
 
-def test_equals_tokens_walked_by_hand(spark):
+@pytest.mark.parametrize("counted_pairs", [alignment.COUNTED_PAIRS, 40])
+def test_equals_tokens_walked_by_hand(spark, monkeypatch, counted_pairs):
+    monkeypatch.setattr(alignment, "COUNTED_PAIRS", counted_pairs)
     texts = {
         0: "The shop's café opened at 09:30, didn't it?", 1: "the the the shop shop", 2: "", 3: None, 4: " two  spaces \n\n and\ttabs ",
         5: "日本語のテキスト ①", 6: "a▁b is not spelled by pieces", 7: "<s> <|endoftext|> </s><0x41>", 8: "\n", 9: "é  x\x00y",
