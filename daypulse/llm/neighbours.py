@@ -31,7 +31,7 @@ SAMPLE_VECTORS = 20_000
 SAMPLE_QUERIES = 300
 # Parts of each cluster, and sampled vectors below which a cluster is not divided.
 BRANCHES = 16
-LEAF_SAMPLE = 60
+LEAF_SAMPLE = 600
 # Vectors and queries that meet in one cell, about.
 CELL_VECTORS = 8192
 CELL_QUERIES = 1024
@@ -210,7 +210,7 @@ def _each(n: str) -> Column:
 
 
 def nearest_vectors(
-    df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", recall: float = 0.98
+    df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", recall: float = 0.96
 ) -> DataFrame:
     """The ``k`` nearest rows of ``df`` for each row of ``queries``, by cosine.
 
