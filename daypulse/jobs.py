@@ -11,6 +11,8 @@ saved at that path and leave the raw logs alone; without it they count the logs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,12 +26,12 @@ from daypulse.functions.calendar import (
     same_day,
     weekday_name,
 )
-from daypulse.operators import approx, profiles, quality, requests, segments
+from daypulse.operators import approx, arrivals, attribution, drift, profiles, quality, requests, segments
 from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
 from daypulse.operators.lags import calendar_lags
-from daypulse.plans import export, features, forecast, incremental
+from daypulse.plans import export, features, forecast, incremental, nightly
 from daypulse.sources import tables
 from daypulse.sources.sinks import check_format, read_table_back, write_table
 from daypulse.sources.workspace import fresh_path
@@ -48,12 +50,22 @@ DAILY_COUNT_SCHEMA = T.StructType(
 EVENT_PERIOD = ("2023-01-01 00:00:00", "2024-06-30 23:59:59")
 
 
-def _pay(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_declared(spark, base, tables.PAY)
+# What most jobs use of the logs, and what those on users and on arrivals do.
+COUNTED = ("shop_id", "timestamp")
+BY_USER = ("shop_id", "user_id", "timestamp")
+BY_ARRIVAL = ("shop_id", "timestamp", "received_at")
+
+
+def _pay(spark: SparkSession, base: str, columns: Sequence[str] = COUNTED) -> DataFrame:
+    return tables.read_declared(spark, base, tables.PAY, columns)
+
 
+def _view(spark: SparkSession, base: str, columns: Sequence[str] = COUNTED) -> DataFrame:
+    return tables.read_declared(spark, base, tables.VIEW, columns)
 
-def _view(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_declared(spark, base, tables.VIEW)
+
+def _whole_logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return tuple(tables.read_declared(spark, base, name) for name in (tables.PAY, tables.VIEW))
 
 
 def _shops(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +104,7 @@ def read_pay_events(spark: SparkSession, base: str) -> DataFrame:
 
 def calendar_fields(spark: SparkSession, base: str) -> DataFrame:
     """Every payment event with year, month, day, weekday name and ISO date."""
-    pay = _pay(spark, base)
+    pay = _pay(spark, base, BY_USER)
     return pay.select("shop_id", "user_id", *calendar_columns(day_of(pay, "timestamp")))
 
 
@@ -274,6 +286,17 @@ def sink_dispatch(spark: SparkSession, base: str, fmt: str = "parquet", output:
     return read_table_back(spark, out, fmt, DAILY_COUNT_SCHEMA)
 
 
+def nightly_refresh(
+    spark: SparkSession, base: str, output: str | None = None, period: tuple[str, str] = EVENT_PERIOD
+) -> DataFrame:
+    """Check both logs, build the rollup and both feature tables, publish them together and describe them.
+
+    The tables go to ``output``, if given, as its next run.
+    """
+    inputs = tables.load_inputs(spark, base, quality.EVENT_FIELDS)
+    return nightly.refresh(spark, inputs, output or fresh_path(spark, "nightly"), period)
+
+
 def write_features_by_month(spark: SparkSession, base: str) -> DataFrame:
     """The strict table saved in one folder per year and month, read back whole."""
     out = fresh_path(spark, "features_by_month")
@@ -305,6 +328,12 @@ def request_features(spark: SparkSession, base: str, rollup: str | None = None)
     return requests.request_history(_requests(spark, base), _rollup(spark, base, rollup))
 
 
+def point_in_time_features(spark: SparkSession, base: str) -> DataFrame:
+    """Model rows without leakage: each request's history as known when it was made, and the day's final payments."""
+    logs = _pay(spark, base, BY_ARRIVAL), _view(spark, base, BY_ARRIVAL)
+    return arrivals.history_as_known(_requests(spark, base), *logs)
+
+
 # --- profiles and segments -----------------------------------------------------------
 
 
@@ -354,7 +383,7 @@ def platform_daily_totals(spark: SparkSession, base: str, rollup: str | None = N
 
 
 def _pay_rows(spark: SparkSession, base: str) -> DataFrame:
-    pay = _pay(spark, base)
+    pay = _pay(spark, base, BY_USER)
     return pay.where(F.col("shop_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "shop_id", day_of(pay, "timestamp").alias("date"), "user_id"
     )
@@ -380,6 +409,11 @@ def top_shops_per_city(spark: SparkSession, base: str) -> DataFrame:
     return segments.top_shops_per_city(_pay_series(spark, base), _shops(spark, base))
 
 
+def view_to_pay_attribution(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Per shop and day, the payments that followed a view by the same user within ``days`` days."""
+    return attribution.payments_after_views(_pay(spark, base, BY_USER), _view(spark, base, BY_USER), days)
+
+
 # --- data quality ----------------------------------------------------------------
 
 
@@ -389,7 +423,7 @@ def quarantine_bad_events(spark: SparkSession, base: str, period: tuple[str, str
     Events outside ``period``, inclusive at both ends, are quarantined.
     """
     out = fresh_path(spark, "validated_events")
-    return quality_split(spark, _pay(spark, base), _view(spark, base), out, period)["quarantine"]
+    return quality_split(spark, *_whole_logs(spark, base), out, period)["quarantine"]
 
 
 def quality_split(
@@ -426,12 +460,12 @@ def duplicate_shop_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_event_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows delivered more than once per log, with their number of copies."""
-    return quality.repeated_rows(_pay(spark, base), _view(spark, base))
+    return quality.repeated_rows(*_whole_logs(spark, base))
 
 
 def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per log and event day, how late rows arrive."""
-    return quality.late_arrival_profile(_pay(spark, base), _view(spark, base))
+    return quality.late_arrival_profile(_pay(spark, base, BY_ARRIVAL), _view(spark, base, BY_ARRIVAL))
 
 
 # --- approximate -------------------------------------------------------------------
@@ -483,6 +517,22 @@ def multi_step_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.recursive_forecast(daily.materialize(series), 14)
 
 
+# Days that the forecasts are tested from.
+BACKTEST_ORIGINS = ("2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30", "2024-05-31")
+
+
+def forecast_backtest(spark: SparkSession, base: str, origins: Sequence[str] = BACKTEST_ORIGINS) -> DataFrame:
+    """Payments forecast from several past days, beside the actual ones and last week's."""
+    return forecast.backtest(_pay_series(spark, base).withColumnRenamed("nevents", "pay_events"), origins)
+
+
+def feature_drift(spark: SparkSession, base: str, rollup: str | None = None, split: str = FORECAST_SPLIT) -> DataFrame:
+    """Per month, how far each lag column of the strict table has moved from the rows dated before ``split``."""
+    table = features_strict(spark, base, rollup)
+    lags = [c for c in table.columns if c.startswith(("pay_events_", "view_events_"))]
+    return drift.monthly_drift(table.withColumn("training", F.col("date") < split), lags)
+
+
 # --- streaming ---------------------------------------------------------------------
 
 
@@ -516,7 +566,7 @@ def stream_features_strict(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_rollup_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Replay every arrival day as a batch into the rollup table, one run per quarter."""
-    pay, view = _pay(spark, base), _view(spark, base)
+    pay, view = _pay(spark, base, BY_ARRIVAL), _view(spark, base, BY_ARRIVAL)
     table = fresh_path(spark, "rollup_deltas")
     for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "quarter"):
         incremental.merge_arrivals(pay, view, table, run)
@@ -525,7 +575,7 @@ def incremental_rollup_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def incremental_features_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Replay every arrival day as a batch, upserting strict feature rows per quarter of arrivals."""
-    pay, view, shops = _pay(spark, base), _view(spark, base), _shops(spark, base)
+    pay, view, shops = _pay(spark, base, BY_ARRIVAL), _view(spark, base, BY_ARRIVAL), _shops(spark, base)
     rollup_table = fresh_path(spark, "rollup_deltas")
     feature_table = fresh_path(spark, "feature_upserts")
     for run in incremental.runs_by_period(incremental.arrival_days(pay, view), "quarter"):
@@ -533,6 +583,18 @@ def incremental_features_upsert(spark: SparkSession, base: str) -> DataFrame:
     return incremental.current_features(spark, feature_table)
 
 
+def compact_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Replay every arrival day as a batch, fold them into a snapshot part way and at the end, and return it."""
+    pay, view = _pay(spark, base, BY_ARRIVAL), _view(spark, base, BY_ARRIVAL)
+    table = fresh_path(spark, "rollup_deltas")
+    days = incremental.arrival_days(pay, view)
+    for run in (days[: len(days) // 2], days[len(days) // 2 :]):
+        if run:
+            incremental.merge_arrivals(pay, view, table, run)
+            snapshot = incremental.compact_rollup(spark, table, run[-1])
+    return tables.read_rollup(spark, snapshot) if days else spark.createDataFrame([], tables.ROLLUP_SCHEMA)
+
+
 # --- building blocks as jobs ---------------------------------------------------------
 
 

@@ -8,7 +8,9 @@
 * ``recursive_forecast`` - 14 days ahead of each shop's last payment day with
   an autoregression on the payment lags, feeding each forecast back as history.
   The recursion runs inside one SQL ``aggregate`` expression per shop, so it
-  stays in the JVM; only the 14 fitted coefficients pass through the driver.
+  stays in the JVM; only the 14 fitted coefficients pass through the driver;
+* ``backtest`` - forecasts as they would have been made on several past days,
+  beside what happened.
 """
 
 from __future__ import annotations
@@ -139,3 +141,43 @@ def recursive_forecast(rollup: DataFrame, horizon: int = 14, lags: Sequence[int]
         F.date_add("last_date", F.col("pos") + 1).alias("date"),
         "forecast",
     )
+
+
+def backtest(series: DataFrame, origins: Sequence[str], horizon: int = 14, weeks: int = 8) -> DataFrame:
+    """Forecasts from each origin for the days after it, with the actual payments.
+
+    ``series`` has ``shop_id, date, pay_events``, one row per shop and payment
+    day. Every shop with a payment on one of the 14 days up to an origin is
+    forecast from it. ``predicted`` is the mean over the same weekdays of the
+    ``weeks`` weeks up to the origin, from the shop's first payment among them
+    on; ``last_week`` is the last known value of that weekday. Neither uses a
+    day after the origin.
+
+    A shop's days around an origin are one row of a bounded size, so all
+    origins are handled in one pass with one shuffle.
+    """
+    dates = F.array(*[F.lit(o).cast("date") for o in sorted(set(origins))])
+    offset = F.datediff("date", "origin")
+    near = series.select(KEY, "date", "pay_events", F.explode(dates).alias("origin")).where(offset.between(1 - 7 * weeks, horizon))
+    days = F.map_from_entries(F.collect_list(F.struct(offset, "pay_events"))).alias("days")
+    shops = near.groupBy("origin", KEY).agg(days, F.max(F.when(offset <= 0, offset)).alias("last"), F.min(offset).alias("first"))
+
+    def on(day: Column) -> Column:
+        return F.coalesce(F.try_element_at("days", day), F.lit(0).cast("long"))
+
+    steps = shops.where(F.col("last") > -14).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    weekday = (F.col("horizon") - 7 * F.ceil(F.col("horizon") / 7)).cast("int")
+    same = F.filter(F.array(*[F.col("weekday") - 7 * i for i in range(weeks)]), lambda d: (d >= F.col("first")) & (d > -7 * weeks))
+    all_days = F.filter(F.map_keys("days"), lambda d: d <= 0)
+    total = {n: F.aggregate(d, F.lit(0).cast("long"), lambda a, d: a + on(d)) for n, d in (("same", F.col("same")), ("all", all_days))}
+    # A shop that opened within the last week has no such weekday yet.
+    predicted = F.when(F.size("same") > 0, total["same"] / F.size("same")).otherwise(total["all"] / (1 - F.col("first")))
+    return steps.withColumn("weekday", weekday).withColumn("same", same).select(
+        "origin",
+        KEY,
+        F.date_add("origin", F.col("horizon")).alias("date"),
+        "horizon",
+        on(F.col("horizon")).alias("actual"),
+        on(F.col("weekday")).alias("last_week"),
+        predicted.alias("predicted"),
+    )

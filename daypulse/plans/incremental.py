@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from daypulse.operators.daily import count_tagged
 from daypulse.plans.export import STRICT_SCHEMA
 from daypulse.plans.features import STRICT, build_features
-from daypulse.sources.sinks import hadoop_path
+from daypulse.sources.sinks import hadoop_path, write_table
 from daypulse.streaming.changelog import compact_groups, latest_groups, write_batch
 
 ARRIVAL = "arrival_day"
@@ -83,6 +83,8 @@ def newest_rollup_snapshot(spark: SparkSession, table: str, day: str | None = No
         for st in fs.listStatus(folder)
         if st.getPath().getName().startswith("upto=") and fs.exists(st.getPath().suffix("/_SUCCESS"))
     ]
+    # Snapshots that are still being written have a longer name.
+    days = [d for d in days if len(d) == len("2024-01-01")]
     days = [d for d in days if day is None or d <= day]
     return max(days) if days else None
 
@@ -131,14 +133,14 @@ def _rollup_from(spark: SparkSession, table: str, snapshot: str | None, day: str
 def compact_rollup(spark: SparkSession, table: str, day: str) -> str:
     """Fold every batch up to ``day`` into a snapshot; return its folder.
 
-    Built from the newest older snapshot and the deltas after it, never from
-    the snapshot being written.
+    Built from the newest older snapshot and the deltas after it. It is renamed
+    into place when complete, so readers use the older one until then and after
+    a failure. A day that has a snapshot keeps it.
     """
     older = newest_rollup_snapshot(spark, table, day)
-    if older == day:
-        older = newest_rollup_snapshot(spark, table, (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat())
     folder = f"{_snapshots(table)}/upto={day}"
-    _rollup_from(spark, table, older, day).write.mode("overwrite").parquet(folder)
+    if older != day:
+        write_table(_rollup_from(spark, table, older, day), folder)
     return folder
 
 

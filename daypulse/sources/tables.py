@@ -10,6 +10,7 @@ Parquet column pruning applies.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ VIEW = "user_view"
 SHOPS = "shop_info"
 REQUESTS = "feature_requests"
 
-# Columns each event log must carry.
+# Columns each event log must carry for the feature job.
 EVENT_COLUMNS = ("shop_id", "user_id", "timestamp")
 
 # The nine shop attributes copied into feature rows, in output order.
@@ -98,14 +99,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_declared(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema, binding columns by name.
+def read_declared(spark: SparkSession, base: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read columns of one input table, all declared ones by default, with their declared types.
 
-    Types are fixed whatever the files say. A declared column that the files
+    Types are fixed whatever the files say. A wanted column that the files
     lack fails, naming the table and the column; Spark would read it as NULL.
     """
-    require_columns(read_table(spark, base, name), name, DECLARED[name].fieldNames())
-    return spark.read.schema(DECLARED[name]).parquet(table_path(base, name))
+    columns = columns or DECLARED[name].fieldNames()
+    require_columns(read_table(spark, base, name), name, columns)
+    return spark.read.schema(DECLARED[name]).parquet(table_path(base, name)).select(*columns)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
@@ -132,9 +134,10 @@ class JobInputs:
     shops: DataFrame
 
 
-def load_inputs(spark: SparkSession, base: str) -> JobInputs:
+def load_inputs(spark: SparkSession, base: str, event_columns: Sequence[str] = EVENT_COLUMNS) -> JobInputs:
     """Bind the payment, view and shop tables; a missing column fails by name."""
-    return JobInputs(*(read_declared(spark, base, name) for name in (PAY, VIEW, SHOPS)))
+    logs = [read_declared(spark, base, name, event_columns) for name in (PAY, VIEW)]
+    return JobInputs(*logs, read_declared(spark, base, SHOPS))
 
 
 def input_row_counts(inputs: JobInputs) -> DataFrame:
