@@ -26,7 +26,7 @@ from daypulse.functions.calendar import (
     same_day,
     weekday_name,
 )
-from daypulse.operators import approx, arrivals, attribution, drift, profiles, quality, requests, segments
+from daypulse.operators import approx, arrivals, attribution, drift, levels, profiles, quality, requests, retention, segments, visits
 from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
@@ -414,6 +414,28 @@ def view_to_pay_attribution(spark: SparkSession, base: str, days: int = 7) -> Da
     return attribution.payments_after_views(_pay(spark, base, BY_USER), _view(spark, base, BY_USER), days)
 
 
+def visit_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's views and payments grouped into visits, which a pause of ``gap_minutes`` ends."""
+    return visits.sessions(_pay(spark, base, BY_USER), _view(spark, base, BY_USER), gap_minutes)
+
+
+def _within(log: DataFrame, period: tuple[str, str]) -> DataFrame:
+    return log.where(F.col("timestamp").between(*[F.lit(t).cast("timestamp_ntz") for t in period]))
+
+
+def payer_retention(
+    spark: SparkSession, base: str, stopped_before: str = "2024-04-01", period: tuple[str, str] = EVENT_PERIOD
+) -> DataFrame:
+    """Per month of first payment, the estimated share of users still paying after each further month."""
+    pay = _within(_pay(spark, base, ("user_id", "timestamp")).where("user_id is not null"), period)
+    return retention.payer_survival(pay, stopped_before)
+
+
+def payment_level_shifts(spark: SparkSession, base: str, period: tuple[str, str] = EVENT_PERIOD) -> DataFrame:
+    """Each shop's weekly payments split into periods of steady level."""
+    return levels.level_periods(_within(_pay(spark, base), period))
+
+
 # --- data quality ----------------------------------------------------------------
 
 
