@@ -40,18 +40,21 @@ STRETCH_ROWS = 10_000
 
 
 def cycle_parts(weights: Mapping[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Weights as whole parts of ``cycle``, at least one each, by largest remainder."""
+    """Weights as whole parts of ``cycle`` by largest remainder, with at least one for each source."""
     names = sorted(weights, key=lambda s: (s is None, s or ""))
     if not names:
         return {}
     if len(names) > cycle or any(not weights[s] > 0 for s in names):
         raise ValueError("weights must be positive, and a cycle needs a slot for each source")
-    total, spare = sum(weights.values()), cycle - len(names)
-    exact = {s: weights[s] / total * spare for s in names}
-    parts = {s: 1 + int(exact[s]) for s in names}
+    total = sum(weights.values())
+    exact = {s: weights[s] / total * cycle for s in names}
+    parts = {s: max(1, int(exact[s])) for s in names}
     short = cycle - sum(parts.values())
-    for s in sorted(names, key=lambda s: int(exact[s]) - exact[s])[:short]:
+    for s in sorted(names, key=lambda s: parts[s] - exact[s])[: max(short, 0)]:
         parts[s] += 1
+    # Sources too small for a part were given one, which the others make up for.
+    for _ in range(-short):
+        parts[max((s for s in names if parts[s] > 1), key=lambda s: parts[s] - exact[s])] -= 1
     return parts
 
 

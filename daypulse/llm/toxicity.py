@@ -22,8 +22,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daypulse.llm.rows import read_table
+from daypulse.llm.rows import packed, read_table, unpacked
 
 # Most labelled documents a model is fitted on.
 SAMPLE_DOCUMENTS = 12_000
@@ -135,35 +136,41 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, tuple[int, int]]:
 
 
 def with_features(df: DataFrame, lexicon: Lexicon, all_toxic: int, all_clean: int) -> DataFrame:
-    """``id``, ``label`` and ``features`` of rows with ``id``, ``text`` and a possibly NULL ``label``."""
+    """Replace ``text`` by ``features`` in rows that also have a possibly NULL ``label``."""
+    kinds = df.drop("text").schema.add("features", T.ArrayType(T.DoubleType()))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = {own: weigher(lexicon, all_toxic, all_clean, own) for own in (None, 0, 1)}
         for batch in batches:
             pairs = zip(batch.column("text").to_pylist(), batch.column("label").to_pylist())
             rows = pa.array([features(text, weigh[label]) for text, label in pairs], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), rows], names=["id", "label", "features"])
+            yield batch.drop_columns(["text"]).append_column("features", rows)
 
-    return df.select("id", "text", "label").mapInArrow(compute, "id long, label int, features array<double>")
+    return df.mapInArrow(compute, kinds)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, score)`` for every document, learned from ``labels(doc_id, toxic)``.
+    """``(doc_id, score)`` for every document, as by :func:`scored_rows`."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    return scored_rows(texts, labels).select(F.col("id").alias("doc_id"), "score")
+
+
+def scored_rows(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``score`` in every row, learned from ``labels(doc_id, toxic)`` by ``id``.
 
     At most ``SAMPLE_DOCUMENTS`` labelled documents are used, chosen by a hash
     of their id. NULL and empty texts get the score of a text without any hit;
     repeated documents get equal scores. Without labels of both kinds there is
     nothing to learn, and every score is the share of toxic labels, or 0.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("id"))
     known = known.agg(F.max("toxic").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    labelled = texts.join(F.broadcast(chosen), "id").checkpoint()
+    labelled = rows.select("id", "text").join(F.broadcast(chosen), "id").checkpoint()
     kinds = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = kinds.get(1, 0), kinds.get(0, 0)
     if not toxic or not clean:
-        return docs.select("doc_id", F.lit(float(bool(toxic))).alias("score"))
+        return rows.drop("text").withColumn("score", F.lit(float(bool(toxic))))
 
     lexicon = learn_lexicon(labelled)
     prepared = with_features(labelled, lexicon, toxic, clean).withColumn("vector", array_to_vector("features")).checkpoint()
@@ -175,15 +182,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     raw: Column = vector_to_array("probability")[1]
     # Both ends are anchored, so that few documents suffice.
     held = trees.transform(prepared.where(calibrates | F.lit(few))).select(F.col("label").cast("double"), raw.alias("raw"))
-    ends = docs.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.col("id").cast("double").alias("raw"))
+    ends = rows.sparkSession.range(2).select(F.col("id").cast("double").alias("label"), F.col("id").cast("double").alias("raw"))
     curve = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held.union(ends))
 
-    plain = texts.withColumn("label", F.lit(None).cast("int"))
-    scored = with_features(plain, lexicon, toxic, clean).select("id", array_to_vector("features").alias("vector"))
-    scored = curve.transform(trees.transform(scored).select("id", raw.alias("raw")))
+    kept = [c for c in rows.columns if c != "text"]
+    plain = rows.withColumn("label", F.lit(None).cast("int"))
+    scored = with_features(plain, lexicon, toxic, clean).select(*kept, array_to_vector("features").alias("vector"))
+    scored = curve.transform(trees.transform(scored).select(*kept, raw.alias("raw")))
     # A hundredth of the uncalibrated output keeps the order within flat parts of the curve.
     score = 0.99 * F.col("prediction") + 0.01 * F.col("raw")
-    return scored.select(F.col("id").alias("doc_id"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
+    return scored.select(*kept, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -200,6 +208,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not predicted to be toxic."""
-    toxic = score_toxicity(docs, labels.where(~held_out(F.col("doc_id")))).where(F.col("score") >= TOXIC_FROM)
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that are not predicted to be toxic, each judged by its own text whatever its id."""
+    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    scored = scored_rows(rows, labels.where(~held_out(F.col("doc_id"))))
+    return scored.where(F.col("score") < TOXIC_FROM).select(*unpacked("row", docs.columns))

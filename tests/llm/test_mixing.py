@@ -15,6 +15,19 @@ def test_every_source_stays_within_a_block_of_its_share():
             assert abs(given[s] - q * (slot + 1) / 1000) < 1
 
 
+@pytest.mark.parametrize("small", [7, 700])
+def test_a_large_source_keeps_its_share_beside_many_small_ones(small):
+    weights = {"large": 0.3} | {f"s{i}": 0.7 / small for i in range(small)}
+    parts = cycle_parts(weights)
+    assert sum(parts.values()) == 10_000
+    assert all(abs(parts[s] - 10_000 * w) < 1 for s, w in weights.items())
+
+
+def test_sources_too_small_for_a_part_get_one():
+    parts = cycle_parts({"large": 1.0} | {f"s{i}": 1e-9 for i in range(50)}, 100)
+    assert parts == {"large": 50} | {f"s{i}": 1 for i in range(50)}
+
+
 def test_weights_must_be_positive():
     with pytest.raises(ValueError):
         cycle_parts({"a": 0.0})

@@ -30,5 +30,10 @@ def test_odd_rows_and_tables_without_both_labels(spark):
     assert score_toxicity(docs.limit(0), labels).collect() == []
     some = spark.createDataFrame([(i, "you idiot" if i % 2 else "hello there", "x") for i in range(60)], docs.schema)
     marked = some.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    # Rows are judged by their own text, even if ids are repeated or missing.
+    odd = [(2, "you idiot", "x"), (None, "you idiot", "x"), (None, "hello there", "y"), (1, "hello there", "y")]
+    both = some.union(spark.createDataFrame(odd, docs.schema))
+    kept = without_toxic(both, marked.where("doc_id > 2")).collect()
+    assert {r["text"] for r in kept} == {"hello there"} and len(kept) == 32
     clean = without_toxic(some, marked)
     assert clean.columns == docs.columns and {r["text"] for r in clean.collect()} == {"hello there"}
