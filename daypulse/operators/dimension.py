@@ -1,11 +1,9 @@
 """Joining shop attributes onto daily or feature rows.
 
-The shop directory grows with the data, so it is broadcast only after a
-bounded row count proves it small; above the bound the join is left to Spark's
-sort-merge join, where AQE can still switch to a broadcast at run time or split
-skewed partitions. Feature rows arrive hash-partitioned by shop from the lag
-window, so a sort-merge join on shop reuses that partitioning and only the
-directory is shuffled.
+The shop directory grows with the data, so no broadcast is forced: Spark picks
+one from measured sizes, and otherwise a sort-merge join, whose skewed
+partitions adaptive execution splits. Feature rows arrive hash-partitioned by
+shop from the lag window, so then only the directory is shuffled.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 Payments are first reduced per shop (and day or month), then joined to a
 segment map with one row per shop and segment value, so the join carries
-aggregated rows only. The segment map is broadcast when its size is proven
-small (see ``daypulse.operators.dimension``).
+aggregated rows only (see ``daypulse.operators.dimension``).
 """
 
 from __future__ import annotations
