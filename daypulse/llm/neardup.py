@@ -48,6 +48,8 @@ COUNT_CELLS = 1 << 20
 CELL_DOCUMENTS = 1000
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Where at most one member was not chosen, all pairs have been compared.
+_CROWDED = "n > size(chosen) + 1"
 # Region members are the least ids after flipping these bits.
 _FLIPS = (0, 0x2B8F3A6D5C9E7145, 0x51D6E2B93F847C2A, 0x3C79A5F1D80E62B7)
 
@@ -127,16 +129,30 @@ def _chosen(flip: int) -> Column:
     return F.min(F.col("id").bitwiseXOR(F.lit(flip))).bitwiseXOR(F.lit(flip))
 
 
-def shared_regions(documents: DataFrame) -> DataFrame:
-    """Regions of several documents: ``(region, n, chosen)`` with the members that all others are compared with."""
-    members = documents.select("id", F.explode("regions").alias("region"))
+def shared_regions(members: DataFrame) -> DataFrame:
+    """Regions with several members: ``(region, n, chosen)`` with those that all others are compared with."""
     chosen = F.array_distinct(F.array(*map(_chosen, _FLIPS)))
     return members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), chosen.alias("chosen")).where("n > 1")
 
 
-def candidates(documents: DataFrame, shared: DataFrame) -> DataFrame:
+def forest(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All regions to look at, as ``(id, region)`` and as by :func:`shared_regions`.
+
+    Only crowded regions are divided. In the others all pairs are compared
+    already, so longer prefixes would not bring any new one.
+    """
+    levels = len(DEPTHS)
+    first = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.get("regions", t * levels))
+    members = documents.select("id", F.posexplode(first).alias("tree", "region"))
+    shared = shared_regions(members).checkpoint()
+    crowded = members.join(shared.where(_CROWDED), "region", "left_semi").groupBy("id").agg(F.collect_set("tree").alias("trees"))
+    below = F.flatten(F.transform("trees", lambda t: F.slice("regions", t * levels + 2, levels - 1)))
+    divided = documents.join(crowded, "id").select("id", F.explode(below).alias("region")).checkpoint()
+    return members.select("id", "region").union(divided), shared.union(shared_regions(divided)).checkpoint()
+
+
+def candidates(documents: DataFrame, members: DataFrame, shared: DataFrame) -> DataFrame:
     """Pairs ``(left, right)`` of ids whose signatures meet in the forest and agree enough."""
-    members = documents.select("id", F.explode("regions").alias("region"))
     met = members.join(shared, "region").select("id", F.explode("chosen").alias("other"))
     pairs = (
         met.where("id != other").select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right")).distinct()
@@ -269,15 +285,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("first"))
     firsts = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    shared = shared_regions(firsts).checkpoint()
-    links = _links(texts, candidates(firsts, shared).checkpoint(), percent)
+    members, shared = forest(firsts)
+    links = _links(texts, candidates(firsts, members, shared).checkpoint(), percent)
     alike = filled.join(classes, ["n_shingles", "set_a", "set_b"]).select(F.col("id").alias("left"), F.col("first").alias("right"))
     components = connected(links.union(alike.where("left != right")))
 
-    # Where at most one member was not chosen, all pairs have been compared.
-    crowded = firsts.select("id", F.explode("regions").alias("region")).join(
-        shared.where("n > size(chosen) + 1"), "region", "left_semi"
-    )
+    crowded = members.join(shared.where(_CROWDED), "region", "left_semi")
     crowded = crowded.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
     crowded = crowded.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
     pairs = unconnected_pairs(texts, crowded, percent).checkpoint()
