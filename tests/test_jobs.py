@@ -33,8 +33,9 @@ def test_quarantine_needs_all_four_columns(spark):
 
 def test_every_row_lands_in_exactly_one_place(spark):
     base = data_dir("odd")
-    parts = jobs.quality_split(spark, jobs._pay(spark, base), jobs._view(spark, base), fresh_path(spark, "split"))
-    total = jobs._pay(spark, base).count() + jobs._view(spark, base).count()
+    pay, view = (tables.read_declared(spark, base, name) for name in (tables.PAY, tables.VIEW))
+    parts = jobs.quality_split(spark, pay, view, fresh_path(spark, "split"))
+    total = pay.count() + view.count()
     assert parts["quarantine"].count() + parts["clean_pay"].count() + parts["clean_view"].count() == total
     assert parts["clean_pay"].where(F.col("shop_id").isNull() | F.col("timestamp").isNull()).count() == 0
 
