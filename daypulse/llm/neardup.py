@@ -10,11 +10,15 @@ that is crowded is divided by a longer prefix. Each document is compared with a
 few members of its region at each depth, chosen alike for all: the smallest id
 and some at random. Those are its neighbours with the longest common prefix
 where a region is small, and they connect a large group of copies without
-comparing all its pairs. Every candidate pair is confirmed on the full sets.
+comparing all its pairs.
+
+Candidate pairs are confirmed on the full sets: first each document with the
+most alike of its smaller neighbours, then the pairs that are not connected yet.
+Most pairs of a large group never need a look at their texts that way.
 
 Some pairs of a crowded region are then still uncompared, such as two copies
 amid thousands of texts that share only their boilerplate. Members of crowded
-regions that are not connected yet are therefore joined on the rarest shingles
+regions that are not all connected are therefore joined on the rarest shingles
 of their sets. Similar sets always have one of those in common, so no pair of
 a region is missed, however many members it has.
 """
@@ -29,9 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypulse.llm.graphs import connected
-from daypulse.llm.rows import packed, read_table, row_hash, unpacked
+from daypulse.llm.rows import packed, read_table, row_hash, saved, unpacked
 from daypulse.llm.words import mixed, run_hashes, word_hashes
-from daypulse.sources.workspace import fresh_path
 
 SHINGLE_WORDS = 5
 HASHES = 64
@@ -46,6 +49,9 @@ SIGNATURE_SHARE = 0.58
 COUNT_CELLS = 1 << 20
 # Documents on either side of a join that one cell of a common shingle holds, about.
 CELL_DOCUMENTS = 1000
+# Cells that ids are marked in, to leave most other texts out before a join. They
+# are sent to every executor as 64-bit words, 4 MB in all, however many ids there are.
+ID_CELLS = 1 << 24
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Where at most one member was not chosen, all pairs have been compared.
@@ -61,18 +67,17 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The least value of a non-empty set under each hash function, as 32 bits."""
+    """The least value of a non-empty set under each hash function, as 16 bits."""
     least = np.full(HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(hashes), 4096):
         np.minimum(least, (hashes[i : i + 4096, None] * _MULTIPLIERS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return (mixed(least) >> np.uint64(48)).astype(np.uint16)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
-        values = np.array([signature(s) if len(s) else np.zeros(HASHES, np.uint32) for s in sets]).reshape(-1, HASHES)
-        keys = regions(values)
+        values = np.array([signature(s) if len(s) else np.zeros(HASHES, np.uint16) for s in sets]).reshape(-1, HASHES)
         places = mixed(np.arange(2, dtype=np.uint64) + np.uint64(1))
         digests = np.array([[mixed(s ^ p).sum(dtype=np.uint64) for p in places] for s in sets], dtype=np.uint64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
@@ -81,43 +86,23 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests[:, 0].view(np.int64)),
                 pa.array(digests[:, 1].view(np.int64)),
-                _lists(values.view(np.int32), pa.int32()),
-                _lists(keys.view(np.int64), pa.int64()),
+                _lists(values.astype(np.uint16).view(np.int16), pa.int16()),
             ],
-            names=["id", "n_shingles", "set_a", "set_b", "signature", "regions"],
+            names=["id", "n_shingles", "set_a", "set_b", "signature"],
         )
 
 
-def regions(values: np.ndarray) -> np.ndarray:
-    """For each signature, the keys of its region in each tree at each depth."""
-    wide, keys = values.astype(np.uint64), []
-    for tree in range(TREES):
-        order = np.roll(wide, -tree * DEPTHS[0], axis=1)
-        key = np.full(len(wide), tree, dtype=np.uint64)
-        for depth in range(1, DEPTHS[-1] + 1):
-            key = mixed((key ^ order[:, depth - 1]) + np.uint64(0x9E3779B97F4A7C15))
-            if depth in DEPTHS:
-                keys.append(key)
-    return np.ascontiguousarray(np.array(keys).T)
-
-
 def _lists(table: np.ndarray, kind: pa.DataType) -> pa.Array:
     offsets = np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(table.reshape(-1), kind))
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(t).tobytes() for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "hashes"])
-
-
 def _confirmed(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (left, right))
+            for left, right in zip(batch.column("left_text"), batch.column("right_text")):
+                a, b = shingles(left.as_py()), shingles(right.as_py())
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
@@ -135,24 +120,31 @@ def shared_regions(members: DataFrame) -> DataFrame:
     return members.groupBy("region").agg(F.count(F.lit(1)).alias("n"), chosen.alias("chosen")).where("n > 1")
 
 
+def region(tree: Column, depth: int) -> Column:
+    """The key of a document's region in a tree: its first ``depth`` signature values in the order of the tree."""
+    ring = F.concat("signature", F.slice("signature", 1, DEPTHS[-1]))
+    return F.xxhash64(tree, F.slice(ring, tree * DEPTHS[0] + 1, depth))
+
+
 def forest(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All regions to look at, as ``(id, region)`` and as by :func:`shared_regions`.
 
     Only crowded regions are divided. In the others all pairs are compared
     already, so longer prefixes would not bring any new one.
     """
-    levels = len(DEPTHS)
-    first = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.get("regions", t * levels))
-    members = documents.select("id", F.posexplode(first).alias("tree", "region"))
-    shared = shared_regions(members).checkpoint()
-    crowded = members.join(shared.where(_CROWDED), "region", "left_semi").groupBy("id").agg(F.collect_set("tree").alias("trees"))
-    below = F.flatten(F.transform("trees", lambda t: F.slice("regions", t * levels + 2, levels - 1)))
-    divided = documents.join(crowded, "id").select("id", F.explode(below).alias("region")).checkpoint()
-    return members.select("id", "region").union(divided), shared.union(shared_regions(divided)).checkpoint()
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    members = documents.select("id", "signature", trees.alias("tree")).select("id", "tree", region(F.col("tree"), DEPTHS[0]).alias("region"))
+    shared = saved(shared_regions(members), "regions")
+    members = saved(members.join(shared.select("region", F.expr(_CROWDED).alias("crowded")), "region"), "region-members")
+    crowded = members.where("crowded").groupBy("id").agg(F.collect_set("tree").alias("trees"))
+    below = F.array(*[region(F.col("tree"), depth) for depth in DEPTHS[1:]])
+    divided = documents.join(crowded, "id").select("id", "signature", F.explode("trees").alias("tree"))
+    divided = saved(divided.select("id", F.explode(below).alias("region")), "divided-regions")
+    return members.select("id", "region").union(divided), saved(shared.union(shared_regions(divided)), "shared-regions")
 
 
 def candidates(documents: DataFrame, members: DataFrame, shared: DataFrame) -> DataFrame:
-    """Pairs ``(left, right)`` of ids whose signatures meet in the forest and agree enough."""
+    """Pairs of ids whose signatures meet in the forest and agree enough: ``(left, right, equal)``, the smaller id left."""
     met = members.join(shared, "region").select("id", F.explode("chosen").alias("other"))
     pairs = (
         met.where("id != other").select(F.least("id", "other").alias("left"), F.greatest("id", "other").alias("right")).distinct()
@@ -161,7 +153,21 @@ def candidates(documents: DataFrame, members: DataFrame, shared: DataFrame) -> D
     left = signed.select(F.col("id").alias("left"), F.col("signature").alias("a"))
     right = signed.select(F.col("id").alias("right"), F.col("signature").alias("b"))
     equal = F.size(F.filter(F.zip_with("a", "b", lambda x, y: x == y), lambda same: same))
-    return pairs.join(left, "left").join(right, "right").where(equal >= SIGNATURE_SHARE * HASHES).select("left", "right")
+    pairs = pairs.join(left, "left").join(right, "right").select("left", "right", equal.alias("equal"))
+    return pairs.where(F.col("equal") >= SIGNATURE_SHARE * HASHES)
+
+
+def likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id is in ``ids``, and some others, found without shuffling texts.
+
+    Ids are marked in a fixed number of cells. With far more ids than cells
+    all rows pass, and the join that follows is left with the whole work.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(ID_CELLS))
+    marks = ids.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word"))
+    marks = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("marks"))
+    placed = texts.withColumn("cell", cell).withColumn("word", F.expr("cell div 64"))
+    return placed.join(F.broadcast(marks), "word").where("getbit(marks, cast(cell % 64 as int)) = 1").select(*texts.columns)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,14 +213,13 @@ def unconnected_pairs(texts: DataFrame, crowded: DataFrame, percent: int) -> Dat
     order of all shingles, the first one that two similar sets have in common
     is among the rarest of both, and enough shingles follow it in each.
     """
-    members = texts.join(crowded, "id")
+    near = likely(texts, crowded)
     counts = np.zeros(COUNT_CELLS, np.int32)
-    found = members.select("text").mapInArrow(_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = near.select("text").mapInArrow(_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
     kind = "shingle long, id long, component long, size long, place long"
-    path = fresh_path(texts.sparkSession, "rare-shingles")
-    members.select("id", "component", "text").mapInArrow(_rare_shingles(counts, percent), kind).write.parquet(path)
-    rare = texts.sparkSession.read.parquet(path)
+    members = near.join(crowded, "id").select("id", "component", "text")
+    rare = saved(members.mapInArrow(_rare_shingles(counts, percent), kind), "rare-shingles")
 
     # One side of each pair is outside the largest component that has the shingle.
     largest = (
@@ -257,11 +262,21 @@ def unconnected_pairs(texts: DataFrame, crowded: DataFrame, percent: int) -> Dat
 
 def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs whose full sets are similar."""
-    involved = pairs.select(F.col("left").alias("id")).union(pairs.select("right")).distinct()
-    sets = texts.join(involved, "id", "left_semi").mapInArrow(_full_sets, "id long, hashes binary")
-    left = sets.select(F.col("id").alias("left"), F.col("hashes").alias("left_set"))
-    right = sets.select(F.col("id").alias("right"), F.col("hashes").alias("right_set"))
-    return pairs.join(left, "left").join(right, "right").mapInArrow(_confirmed(percent), "left long, right long")
+    involved = pairs.select(F.explode(F.array("left", "right")).alias("id"))
+    near = likely(texts, involved)
+    left = near.select(F.col("id").alias("left"), F.col("text").alias("left_text"))
+    right = near.select(F.col("id").alias("right"), F.col("text").alias("right_text"))
+    met = pairs.select("left", "right").join(left, "left").join(right, "right")
+    return met.mapInArrow(_confirmed(percent), "left long, right long")
+
+
+def _extended(components: DataFrame, texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The components after confirming those pairs that they do not connect yet."""
+    ends = [components.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component")) for c in ("left", "right")]
+    known = pairs.join(ends[0], "left", "left").join(ends[1], "right", "left")
+    apart = F.coalesce("left_component", "left") != F.coalesce("right_component", "right")
+    apart = saved(known.where(apart).select("left", "right"), "unconnected-pairs")
+    return components if apart.isEmpty() else connected(components.union(_links(texts, apart, percent)))
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -277,25 +292,29 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     """
     spark = df.sparkSession
     texts = df.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    kind = "id long, n_shingles long, set_a long, set_b long, signature array<int>, regions array<long>"
-    path = fresh_path(spark, "signatures")
-    texts.mapInArrow(_sketches, kind).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    kind = "id long, n_shingles long, set_a long, set_b long, signature array<short>"
+    sketches = saved(texts.mapInArrow(_sketches, kind), "signatures")
 
     filled = sketches.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("first"))
-    firsts = filled.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    alike = filled.join(classes, ["n_shingles", "set_a", "set_b"]).select("id", "first", "signature")
+    alike = saved(alike, "equal-sets")
+    firsts = alike.where("id = first").select("id", "signature")
     members, shared = forest(firsts)
-    links = _links(texts, candidates(firsts, members, shared).checkpoint(), percent)
-    alike = filled.join(classes, ["n_shingles", "set_a", "set_b"]).select(F.col("id").alias("left"), F.col("first").alias("right"))
-    components = connected(links.union(alike.where("left != right")))
-
-    crowded = members.join(shared.where(_CROWDED), "region", "left_semi")
-    crowded = crowded.select("id").distinct().join(components.withColumnRenamed("node", "id"), "id", "left")
-    crowded = crowded.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
-    pairs = unconnected_pairs(texts, crowded, percent).checkpoint()
-    if not pairs.isEmpty():
-        components = connected(components.union(_links(texts, pairs, percent)))
+    pairs = saved(candidates(firsts, members, shared), "candidates")
+    nearest = pairs.groupBy("right").agg(F.max_by("left", F.struct("equal", -F.col("left"))).alias("left"))
+    same = alike.where("id != first").select(F.col("id").alias("left"), F.col("first").alias("right"))
+    components = connected(_links(texts, saved(nearest, "nearest"), percent).union(same))
+    components = _extended(components, texts, pairs, percent)
+
+    crowded = members.join(shared.where(_CROWDED).select("region"), "region")
+    crowded = crowded.join(components.withColumnRenamed("node", "id"), "id", "left")
+    crowded = saved(crowded.select("id", "region", F.coalesce("component", "id").alias("component")), "crowded-regions")
+    divided = crowded.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    crowded = crowded.join(divided.where("least < most"), "region", "left_semi").select("id", "component").distinct()
+    crowded = saved(crowded, "crowded")
+    if not crowded.isEmpty():
+        components = _extended(components, texts, unconnected_pairs(texts, crowded, percent), percent)
     component = F.coalesce("component", "id")
     return sketches.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(key),
@@ -318,10 +337,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without a word are all kept.
     """
     rows = docs.select(packed(docs).alias("row"), F.xxhash64("doc_id", "text").alias("key"), row_hash(docs).alias("tie"))
-    path = fresh_path(docs.sparkSession, "repeated-rows")
     counts = rows.where(F.col("row.text").rlike(r"\S")).groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    counts.where("copies > 1").select("key").write.parquet(path)
-    repeated = docs.sparkSession.read.parquet(path)
+    repeated = saved(counts.where("copies > 1").select("key"), "repeated-rows")
     once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", "tie").alias("row"))
     rows = rows.join(repeated, "key", "left_anti").select("key", "row").union(once)
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daypulse.sources.workspace import fresh_path
+
 # Buckets that split each group while its rows are ranked.
 RANK_BUCKETS = 256
 
@@ -17,6 +19,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a Parquet table in the shared folder, so that nothing before it runs again."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def packed(df: DataFrame) -> Column:
     """All columns as one struct, so that working columns cannot clash with them."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
