@@ -17,15 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _name_folder():
+def _name_folder(lower: bool):
     def fold(values: pd.Series) -> pd.Series:
         import unicodedata
 
-        return values.map(lambda s: unicodedata.normalize("NFC", s).strip().lower(), na_action="ignore")
+        names = values.map(lambda s: unicodedata.normalize("NFC", s).strip(), na_action="ignore")
+        return names.map(lambda s: s.lower(), na_action="ignore") if lower else names
 
     return F.pandas_udf(fold, T.StringType())
 
 
 def normalized_name(column: Column | str) -> Column:
     """NFC-normalised, trimmed, lower-cased form of a name; NULL stays NULL."""
-    return _name_folder()(F.col(column) if isinstance(column, str) else column)
+    return _name_folder(lower=True)(F.col(column) if isinstance(column, str) else column)
+
+
+def composed_name(column: Column | str) -> Column:
+    """NFC-normalised, trimmed form of a name in its own case; NULL stays NULL."""
+    return _name_folder(lower=False)(F.col(column) if isinstance(column, str) else column)

@@ -26,7 +26,7 @@ from daypulse.functions.calendar import (
     same_day,
     weekday_name,
 )
-from daypulse.operators import approx, arrivals, attribution, drift, levels, profiles, quality, requests, retention, segments, visits
+from daypulse.operators import approx, arrivals, attribution, directory, drift, levels, profiles, quality, requests, retention, segments, visits
 from daypulse.operators import daily
 from daypulse.operators.daily import daily_counts, daily_counts_with_calendar, pay_series, with_activity_span
 from daypulse.operators.dimension import attach_attributes
@@ -475,6 +475,18 @@ def orphan_shop_events(spark: SparkSession, base: str) -> DataFrame:
     return quality.orphan_shops(_pay(spark, base), _view(spark, base), _shops(spark, base))
 
 
+def clean_shop_directory(spark: SparkSession, base: str, replaced: str | None = None) -> DataFrame:
+    """The master directory: one row per shop and one spelling per city.
+
+    The rows that gave way are written to ``replaced``, or else to a fresh
+    folder, with their number of copies.
+    """
+    shops = _shops(spark, base)
+    kept, rest = directory.split_directory(shops)
+    write_table(rest, replaced or fresh_path(spark, "replaced_shop_rows"), "parquet", single_file=False)
+    return directory.with_common_spelling(kept, directory.common_spellings(shops))
+
+
 def duplicate_shop_rows(spark: SparkSession, base: str) -> DataFrame:
     """Shops listed more than once in the directory and their distinct versions."""
     return quality.duplicate_shops(_shops(spark, base))
