@@ -33,6 +33,8 @@ FILE_RECORDS = 60_000
 BATCH_RECORDS = 500
 BREAK = "\r\n"
 DATE = "2024-01-01T00:00:00Z"
+# States that a revisit was recognised by the digest of its payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -78,6 +80,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
             "WARC-Target-URI": F.col("url"),
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")),
             "WARC-Refers-To": F.when(revisits, name("response", "first")),
+            "WARC-Profile": F.when(revisits, F.lit(SAME_PAYLOAD)),
             "Content-Type": F.lit("application/http;msgtype=response"),
         },
         F.when(revisits, http).otherwise(F.concat(http, F.col("html"))),
@@ -148,11 +151,12 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per capture of an archive: its nested ``response``, ``request`` and ``metadata``.
+    """One row per capture of an archive: its nested ``response`` and the arrays ``request`` and ``metadata``.
 
-    Requests and metadata find their response by its identifier; where one is
-    missing, the struct is NULL. If an identifier repeats, every response is
-    kept and gets one of the records that name it.
+    Requests and metadata find their response by its identifier, and the arrays
+    hold all different ones in the order of their own identifiers; without any
+    they are empty. If an identifier repeats, every response is kept and gets
+    all records that name it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     kind = "kind string, id string, concurrent_to string, refers_to string, uri string, digest string, block binary, payload_bytes long"
@@ -160,12 +164,13 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     def beside(part: str) -> DataFrame:
         own = F.struct("id", F.col("block").cast("string").alias("text"))
-        return records.where(F.col("kind") == part).groupBy(F.col("concurrent_to").alias("of")).agg(F.min(own).alias(part))
+        return records.where(F.col("kind") == part).groupBy(F.col("concurrent_to").alias("of")).agg(F.array_sort(F.collect_set(own)).alias(part))
 
     payload = F.struct("id", "kind", "uri", "refers_to", "digest", "payload_bytes", F.col("block").alias("payload"))
     captures = records.where("kind in ('response', 'revisit')").select("id", payload.alias("response"))
     for part in ("request", "metadata"):
         captures = captures.join(beside(part), F.col("id") == F.col("of"), "left").drop("of")
+        captures = captures.withColumn(part, F.coalesce(part, F.array()))
     return captures.drop("id")
 
 
@@ -173,7 +178,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archive back and report each capture."""
     path = fresh_path(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    page = F.regexp_extract("metadata.text", r"page-id: (-?\d+)", 1)
+    page = F.regexp_extract(F.get("metadata", F.lit(0))["text"], r"page-id: (-?\d+)", 1)
     refers_to = F.regexp_extract("response.refers_to", r"page:(-?\d+):", 1)
     return read_captures(spark, path).select(
         F.when(page != "", page).cast("long").alias("page_id"),

@@ -1,6 +1,7 @@
 """The pages here are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 
 from daypulse.llm.warc import archive_pages, read_captures, write_archive
@@ -25,7 +26,8 @@ def test_captures_survive_the_round_trip(spark):
     write_archive(df, archive)
     capture = read_captures(spark, archive).where("response.id = '<urn:page:3:response>'").first()
     assert bytes(capture["response"]["payload"]).decode() == tricky
-    assert capture["request"]["text"].startswith("GET") and capture["metadata"]["text"] == "page-id: 3\r\n"
+    assert [r["text"][:3] for r in capture["request"]] == ["GET"]
+    assert [m["text"] for m in capture["metadata"]] == ["page-id: 3\r\n"]
 
 
 def test_repeated_ids_and_no_pages(spark):
@@ -34,3 +36,18 @@ def test_repeated_ids_and_no_pages(spark):
         path = fresh_path(spark, "archive")
         write_archive(spark.createDataFrame(rows, schema), path)
         assert read_captures(spark, path).count() == len(rows)
+
+
+def test_all_records_beside_a_response_are_kept(spark, tmp_path):
+    def record(kind, name, block, *headers):
+        lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *headers, f"Content-Length: {len(block)}"]
+        return "\r\n".join([*lines, "", block, "", ""])
+
+    digest = base64.b32encode(hashlib.sha1(b"hi").digest()).decode()
+    http = "HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi"
+    beside = "WARC-Concurrent-To: <a>"
+    records = [record("metadata", f"<m{i}>", f"note {i}", beside) for i in (2, 1, 1)]
+    records += [record("response", name, http, f"WARC-Payload-Digest: sha1:{digest}") for name in ("<a>", "<b>")]
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress("".join(records).encode()))
+    got = {r["response"]["id"]: ([m["text"] for m in r["metadata"]], r["request"]) for r in read_captures(spark, str(tmp_path)).collect()}
+    assert got == {"<a>": (["note 1", "note 2"], []), "<b>": ([], [])}
