@@ -8,8 +8,10 @@ calibrated on a sample of the queries, whose true neighbours are found by
 looking at all vectors: visits are widened until enough of those are reached.
 
 Equal vectors are searched and compared once, however many rows share them;
-only as many of their ids go on as one answer can hold. Crowded leaves and
-popular ones are split into a grid of cells, and each pair meets in one cell.
+only as many of their ids go on as one answer can hold. Leaves are put on
+shelves of similar size, neighbours together and crowded ones over several. A
+query is sent to each shelf once, with the leaves it visits there, so that few
+copies of queries and vectors travel however many leaves are visited.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daypulse.llm.rows import read_table
@@ -32,9 +34,15 @@ SAMPLE_QUERIES = 300
 # Parts of each cluster, and sampled vectors below which a cluster is not divided.
 BRANCHES = 16
 LEAF_SAMPLE = 600
-# Vectors and queries that meet in one cell, about.
-CELL_VECTORS = 8192
-CELL_QUERIES = 1024
+# Shelves of a table that is neither small nor large, and vectors on a shelf, at least and at most, about.
+SHELVES = 64
+LEAST_VECTORS = 1024
+MOST_VECTORS = 1 << 18
+# Queries that meet a shelf in one task, about.
+MOST_QUERIES = 1 << 18
+# Queries and vectors that are multiplied at once.
+BLOCK_QUERIES = 1024
+BLOCK_VECTORS = 4096
 
 _KEY = ("hash_a", "hash_b")
 
@@ -105,18 +113,56 @@ class ClusterTree:
                 heappush(queue, (-near[child], child))
 
 
+class Shelves:
+    """Where the vectors of each leaf are kept: on one shelf, or dealt over several by their hash."""
+
+    def __init__(self, nodes: int, sizes: dict[int, int]):
+        room = min(MOST_VECTORS, max(LEAST_VECTORS, sum(sizes.values()) // SHELVES))
+        self.first, self.count = np.zeros(nodes, np.int64), np.ones(nodes, np.int64)
+        shelf = filled = 0
+        # Parts of a cluster have numbers in a row.
+        for leaf, size in sorted(sizes.items()):
+            if filled and filled + size > room:
+                shelf, filled = shelf + 1, 0
+            self.first[leaf], self.count[leaf] = shelf, -(-size // room)
+            shelf, filled = shelf + self.count[leaf] - 1, filled + size
+
+    def of_vectors(self, leaves: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return self.first[leaves] + hashes % self.count[leaves]
+
+    def of_visits(self, visits: list[list[int]]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each query and shelf that meet, and the leaves visited there."""
+        query, leaf = np.repeat(np.arange(len(visits)), [len(v) for v in visits]), np.concatenate(visits)
+        times = self.count[leaf]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        query, leaf, shelf = np.repeat(query, times), np.repeat(leaf, times), np.repeat(self.first[leaf], times) + nth
+        order = np.lexsort((shelf, query))
+        query, leaf, shelf = query[order], leaf[order], shelf[order]
+        begins = np.flatnonzero((np.diff(query, prepend=-1) != 0) | (np.diff(shelf, prepend=-1) != 0))
+        return query[begins], shelf[begins], pa.ListArray.from_arrays(pa.array(np.append(begins, len(leaf)), pa.int32()), pa.array(leaf))
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as rows, in their own type."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as rows of doubles."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+    return _numbers(column).astype(np.float64)
+
 
+def _best(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` largest scores of each row, best first, ties by the smaller id."""
+    order = np.lexsort((ids, -scores, rows))
+    rows = rows[order]
+    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
 
-def _best(near: np.ndarray, first_ids: np.ndarray, n: int) -> np.ndarray:
-    """Columns of the ``n`` largest values of each row, ties by the smaller id."""
-    if near.shape[1] > n:
-        least = -np.partition(-near, n - 1, axis=1)[:, n - 1 : n]
-        near = np.where(near >= least, near, -np.inf)
-    return np.lexsort((np.broadcast_to(first_ids, near.shape), -near), axis=1)[:, :n]
+
+def _least(near: np.ndarray, n: int) -> np.ndarray:
+    """The ``n``-th largest value of each row, or less than all if there are fewer."""
+    return np.partition(near, -n, axis=1)[:, -n] if near.shape[1] >= n else np.full(len(near), -np.inf)
 
 
 def _leaves(tree: ClusterTree):
@@ -128,12 +174,22 @@ def _leaves(tree: ClusterTree):
     return find
 
 
-def _visited(tree: ClusterTree, most: int):
+def _shelved(tree: ClusterTree, shelves: Shelves):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _leaves(tree)(batches):
+            shelf = shelves.of_vectors(batch.column("leaf").to_numpy(), batch.column("hash_a").to_numpy())
+            yield batch.append_column("shelf", pa.array(shelf))
+
+    return find
+
+
+def _visited(tree: ClusterTree, shelves: Shelves, most: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                leaves = pa.array(tree.visits(unit(_matrix(batch.column("vector"))), most), pa.list_(pa.int64()))
-                yield batch.append_column("leaves", leaves)
+            for start in range(0, len(batch), BLOCK_QUERIES):
+                block = batch.slice(start, BLOCK_QUERIES)
+                query, shelf, leaves = shelves.of_visits(list(tree.visits(unit(_matrix(block.column("vector"))), most)))
+                yield block.take(pa.array(query)).append_column("leaves", leaves).append_column("shelf", pa.array(shelf))
 
     return find
 
@@ -147,32 +203,69 @@ def _true_leaves(tree: ClusterTree, queries: np.ndarray, n: int):
                 continue
             vectors = unit(_matrix(batch.column("vector")))
             near, leaf = queries @ vectors.T, tree.leaf(vectors)
-            best = _best(near, np.arange(len(vectors)), n)
-            rows = np.repeat(np.arange(len(queries)), best.shape[1])
-            columns = best.reshape(-1)
+            rows, columns = np.nonzero(near >= _least(near, n)[:, None])
+            best = _best(rows, near[rows, columns], columns, n)
+            rows, columns = rows[best], columns[best]
             yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(near[rows, columns]), pa.array(leaf[columns])], names=["query", "score", "leaf"])
 
     return find
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of ``a`` with the same row of ``b``, in double precision."""
+    # Large and small vectors are scaled, so that no product overflows or vanishes.
+    a, b = (x / np.exp2(np.frexp(np.abs(x).max(axis=1, keepdims=True))[1]) for x in (a.astype(np.float64), b.astype(np.float64)))
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in single precision, made block by block."""
+    found = np.empty(vectors.shape, np.float32)
+    for i in range(0, len(vectors), BLOCK_VECTORS):
+        found[i : i + BLOCK_VECTORS] = unit(vectors[i : i + BLOCK_VECTORS].astype(np.float64))
+    return found
+
+
 def _compared(n: int):
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        """The ``n`` nearest vectors of each query that meets them in a cell."""
+        """The ``n`` nearest vectors of each query, among those of the leaves it visits on this shelf."""
+        vectors = vectors.sort_by("leaf")
+        ids = vectors.column("ids").combine_chunks()
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(vectors):
-            a, b = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
-            ids = vectors.column("ids").combine_chunks()
+            a, b = _numbers(queries.column("vector")), _numbers(vectors.column("vector"))
             firsts = ids.flatten().to_numpy()[ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()]
-            best = _best(unit(a) @ unit(b).T, firsts, n)
-            rows, columns = np.repeat(np.arange(len(a)), best.shape[1]), best.reshape(-1)
-            # Large and small vectors are scaled, so that no product overflows or vanishes.
-            a, b = (x / np.exp2(np.frexp(np.abs(x).max(axis=1, keepdims=True))[1]) for x in (a, b))
-            lengths = [np.sqrt((x * x).sum(axis=1)) for x in (a, b)]
-            score = (a[rows] * b[columns]).sum(axis=1) / (lengths[0][rows] * lengths[1][columns])
-        else:
-            rows = columns = np.zeros(0, np.int64)
-            score = np.zeros(0)
-        found = queries.select(_KEY).take(pa.array(rows)).append_column("score", pa.array(score))
-        return found.append_column("ids", vectors.column("ids").take(pa.array(columns)))
+            leaves, begins = np.unique(vectors.column("leaf").to_numpy(), return_index=True)
+            ends, directions = np.append(begins[1:], len(b)), _directions(b)
+            # Single precision only rules vectors out, by more than it can be wrong.
+            slack = np.float32(4e-7 * (a.shape[1] + 8))
+            for start in range(0, len(a), BLOCK_QUERIES):
+                part = a[start : start + BLOCK_QUERIES]
+                visited = queries.column("leaves").slice(start, BLOCK_QUERIES).combine_chunks()
+                asked, leaf = np.repeat(np.arange(len(part)), np.diff(visited.offsets.to_numpy())), visited.flatten().to_numpy()
+                towards, least = _directions(part), np.full(len(part), -np.inf, np.float32)
+                best = found[0]
+                for node, begin, end in zip(leaves, begins, ends):
+                    who = asked[leaf == node]
+                    for low in range(begin, end if len(who) else begin, BLOCK_VECTORS):
+                        near = towards[who] @ directions[low : min(low + BLOCK_VECTORS, end)].T
+                        new = np.isneginf(least[who])
+                        if new.any():
+                            least[who[new]] = _least(near[new], n) - slack
+                        rows, columns = np.nonzero(near >= least[who][:, None])
+                        rows, columns = who[rows], columns + low
+                        if not len(rows):
+                            continue
+                        best = [np.concatenate(x) for x in zip(best, (rows, columns, _cosines(part[rows], b[columns])))]
+                        kept = _best(best[0], best[2], firsts[best[1]], n)
+                        best = [x[kept] for x in best]
+                        full = np.flatnonzero(np.bincount(best[0], minlength=len(part)) == n)
+                        last = np.searchsorted(best[0], full, "right") - 1
+                        least[full] = np.maximum(least[full], best[2][last] - slack)
+                found.append((best[0] + start, best[1], best[2]))
+        rows, columns, scores = (np.concatenate(x) for x in zip(*found))
+        answer = queries.select(_KEY).take(pa.array(rows)).append_column("score", pa.array(scores))
+        return answer.append_column("ids", ids.take(pa.array(columns)))
 
     return compare
 
@@ -186,8 +279,11 @@ def usable(df: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _sampled(rows: DataFrame, n: int) -> np.ndarray:
-    """At most ``n`` distinct vectors, the same on every run."""
-    found = rows.select("vector", *_KEY).dropDuplicates(_KEY).orderBy(*_KEY).limit(n).select("vector").toArrow()
+    """At most ``n`` of the vectors, which are distinct; the same on every run."""
+    # Hashes are spread evenly: twice the share that is needed holds the first ``n``.
+    share = min(1.0, 2 * (n + 100) / max(rows.count(), 1))
+    low = rows.where(F.col("hash_a") <= min(int((share - 0.5) * 2**64), 2**63 - 1))
+    found = low.select("vector", *_KEY).orderBy(*_KEY).limit(n).select("vector").toArrow()
     return unit(_matrix(found.column("vector"))) if len(found) else np.zeros((0, 1))
 
 
@@ -201,14 +297,6 @@ def calibrated_visits(tree: ClusterTree, vectors: DataFrame, queries: np.ndarray
     return needed[int(np.ceil(recall * len(needed))) - 1]
 
 
-def _one(n: str) -> Column:
-    return F.pmod("hash_a", n)
-
-
-def _each(n: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-
 def nearest_vectors(
     df: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", recall: float = 0.96
 ) -> DataFrame:
@@ -239,7 +327,8 @@ def nearest_vectors(
     distinct.write.parquet(path)
     vectors = spark.read.parquet(path)
 
-    sample, probes = _sampled(vectors, SAMPLE_VECTORS), _sampled(asked, SAMPLE_QUERIES)
+    searched = asked.select(*_KEY, "vector").dropDuplicates(_KEY)
+    sample, probes = _sampled(vectors, SAMPLE_VECTORS), _sampled(searched, SAMPLE_QUERIES)
     if not len(sample) or not len(probes):
         return spark.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
     tree = ClusterTree(sample)
@@ -247,14 +336,16 @@ def nearest_vectors(
 
     kind = vectors.schema["vector"].dataType.simpleString()
     base = f"hash_a long, hash_b long, vector {kind}"
-    placed = vectors.mapInArrow(_leaves(tree), f"{base}, ids array<long>, leaf long")
-    visited = asked.select(*_KEY, "vector").dropDuplicates(_KEY).mapInArrow(_visited(tree, visits), f"{base}, leaves array<long>")
-    visited = visited.select(*_KEY, "vector", F.explode("leaves").alias("leaf"))
-    sizes = placed.groupBy("leaf").agg(F.expr(f"count(*) div {CELL_VECTORS} + 1").alias("columns"))
-    sizes = sizes.join(visited.groupBy("leaf").agg(F.expr(f"count(*) div {CELL_QUERIES} + 1").alias("rows")), "leaf")
-    left = visited.join(sizes, "leaf").select("leaf", _one("rows").alias("row"), _each("columns").alias("column"), *_KEY, "vector")
-    right = placed.join(sizes, "leaf").select("leaf", _each("rows").alias("row"), _one("columns").alias("column"), "vector", "ids")
-    cell = ("leaf", "row", "column")
+    leaves = vectors.select("vector").mapInArrow(_leaves(tree), f"vector {kind}, leaf long").groupBy("leaf").count()
+    shelves = Shelves(len(tree.centres), {r["leaf"]: r["count"] for r in leaves.collect()})
+    placed = vectors.mapInArrow(_shelved(tree, shelves), f"{base}, ids array<long>, leaf long, shelf long")
+    visited = searched.select(*_KEY, "vector").mapInArrow(_visited(tree, shelves, visits), f"{base}, leaves array<long>, shelf long")
+    # Where more queries come than one task should hold, each part of them meets the whole shelf.
+    parts = visited.groupBy("shelf").agg(F.expr(f"count(*) div {MOST_QUERIES} + 1").alias("parts"))
+    left = visited.join(F.broadcast(parts), "shelf").withColumn("part", F.pmod("hash_a", "parts"))
+    right = placed.join(F.broadcast(parts), "shelf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    left, right = left.select("shelf", "part", *_KEY, "vector", "leaves"), right.select("shelf", "part", "leaf", "vector", "ids")
+    cell = ("shelf", "part")
     met = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(_compared(k + 1), "hash_a long, hash_b long, score double, ids array<long>")
 
     order = Window.partitionBy(*_KEY).orderBy(F.desc("score"), "id")

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from daypulse.llm import neighbours
-from daypulse.llm.neighbours import nearest_vectors
+from daypulse.llm.neighbours import Shelves, nearest_vectors
 
 KIND = "vec_id long, embedding array<double>, score string, rank int"
 
@@ -51,8 +51,10 @@ def test_few_rows_and_empty_tables(spark):
 
 
 def test_recall_with_many_leaves_and_split_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_VECTORS", 50)
-    monkeypatch.setattr(neighbours, "CELL_QUERIES", 10)
+    monkeypatch.setattr(neighbours, "MOST_VECTORS", 250)
+    monkeypatch.setattr(neighbours, "MOST_QUERIES", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 7)
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 20)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
     rows = {i: (centres[i % 40] + 0.7 * rng.normal(size=16)).tolist() for i in range(6000)}
@@ -62,3 +64,17 @@ def test_recall_with_many_leaves_and_split_cells(spark, monkeypatch):
     right = sum(len({i for i, _ in found[q]} & {i for i, _ in true[q]}) for q in true)
     assert len(found) == 100 and all(len(x) == 5 for x in found.values())
     assert right >= 0.9 * 500
+
+
+def test_a_query_is_sent_to_each_shelf_once(monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_VECTORS", 10)
+    # 300 leaves of 20 vectors, and a crowded one that takes several shelves.
+    shelves = Shelves(301, {leaf: 20 for leaf in range(300)} | {300: 1000})
+    held = {leaf: {int(shelves.of_vectors(np.array([leaf]), np.array([h]))[0]) for h in range(-50, 50)} for leaf in range(301)}
+    assert len(held[300]) > 5 and len(set().union(*held.values())) <= 80
+    visits = [list(range(0, 301, 2)), [7], [300, 1]]
+    query, shelf, leaves = shelves.of_visits(visits)
+    met = list(zip(query.tolist(), shelf.tolist()))
+    assert len(met) == len(set(met))
+    there = {(q, s, leaf) for (q, s), found in zip(met, leaves.to_pylist()) for leaf in found}
+    assert there == {(q, s, leaf) for q, visited in enumerate(visits) for leaf in visited for s in held[leaf]}
