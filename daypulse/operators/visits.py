@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+# Events that one task sorts and counts, about.
+TASK_EVENTS = 250_000
 
 
 def sessions(pay: DataFrame, view: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -16,17 +18,20 @@ def sessions(pay: DataFrame, view: DataFrame, gap_minutes: int = 30) -> DataFram
     counts distinct shops, leaving out NULL.
 
     Both logs share one timeline per user, which costs one shuffle; the visits
-    are then counted where they lie.
+    are then counted where they lie. Users are dealt over as many tasks as the
+    logs need, so that longer logs do not take more memory in each.
     """
     events = pay.select("user_id", "timestamp", "shop_id", F.lit(True).alias("is_pay")).unionByName(
         view.select("user_id", "timestamp", "shop_id", F.lit(False).alias("is_pay"))
     )
+    events = events.where("user_id is not null and timestamp is not null")
+    tasks = max(events.count() // TASK_EVENTS + 1, events.sparkSession.sparkContext.defaultParallelism)
+    events = events.repartition(tasks, "user_id")
     timeline = Window.partitionBy("user_id").orderBy("timestamp")
     pause = F.timestamp_diff("MICROSECOND", F.lag("timestamp").over(timeline), F.col("timestamp"))
     starts = F.when(F.coalesce(pause >= gap_minutes * MICROS_PER_MINUTE, F.lit(True)), F.col("timestamp"))
     return (
-        events.where("user_id is not null and timestamp is not null")
-        .withColumn("starts", starts)
+        events.withColumn("starts", starts)
         .withColumn("started", F.last("starts", ignorenulls=True).over(timeline))
         .groupBy("user_id", "started")
         .agg(

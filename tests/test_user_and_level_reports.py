@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daypulse.operators import visits
 from daypulse.operators.levels import level_periods, steady_periods
 from daypulse.operators.retention import payer_survival
 from daypulse.operators.visits import sessions
@@ -32,6 +33,14 @@ def test_a_pause_of_half_an_hour_ends_a_visit(spark):
     }
 
 
+def test_longer_logs_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_EVENTS", 20)
+    pay = spark.createDataFrame([(1, user, MONDAY, None) for user in range(1000)], EVENT_SCHEMA)
+    found = sessions(pay, pay.where("user_id % 2 = 0")).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) > 60 and max(sizes) < 60
+
+
 def test_retention_of_a_small_cohort(spark):
     # Of four users who begin in January, one stops at once, one in March, and two may go on.
     months = {1: [1], 2: [1, 3], 3: [1, 4], 4: [1, 2, 4], 5: [2]}
