@@ -3,7 +3,7 @@
 Documents are read as overlapping passages. Passages and benchmark items become
 TF-IDF vectors over the words of the benchmark, with document frequencies
 counted over the whole corpus, and are projected to a latent space found by a
-randomised SVD that Spark tasks compute over a bounded sample of documents.
+randomised SVD that Spark tasks compute over the passages of all documents.
 Every passage is then compared with every item there. A pair with a high cosine
 is confirmed by the longest common subsequence of its words; where that is
 short of a copy, the item's rarest words, which carry its answer, must all be
@@ -29,7 +29,6 @@ from daypulse.llm.words import in_slices, plain_word_hashes
 # A passage is two steps of words; the next one begins a step later.
 STEP_WORDS = 32
 BLOCK_ITEMS = 500
-SAMPLE_DOCUMENTS = 1_000
 LATENT = 128
 POWER_ROUNDS = 2
 COSINE = 0.35
@@ -60,26 +59,58 @@ def _steps(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _gram_times(terms: Terms, idf: np.ndarray, basis: np.ndarray):
-    """Sums A'A times ``basis`` over the passages A of a task."""
+    """Sums A'A times ``basis`` over the passages A of a task, in one row for each term that occurs."""
+    weighted = idf[:, None] * basis
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
+        total = np.zeros(basis.shape)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in in_slices(texts, 100_000):
                 words, counts = plain_word_hashes(texts[a:b])
                 places, found = terms.find(words)
+                if not len(places):
+                    continue
                 step = _steps(counts)[0][places]
-                for low in range(0, int(step.max(initial=-1)) + 1, 500):
-                    inside = (step >= low) & (step < low + 500)
-                    passages = np.zeros((500, len(terms)), dtype=np.float32)
-                    np.add.at(passages, (step[inside] - low, found[inside]), idf[found[inside]])
-                    total += passages.T @ (passages @ basis)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["part"])
+                begins = np.flatnonzero(np.diff(step, prepend=-1))
+                passages = np.add.reduceat(weighted[found], begins, axis=0)
+                passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(step)))
+                order = np.argsort(found, kind="stable")
+                firsts = np.flatnonzero(np.diff(found[order], prepend=-1))
+                total[found[order[firsts]]] += np.add.reduceat(passages[passage[order]], firsts, axis=0)
+        yield _term_rows(total * idf[:, None])
 
     return multiply
 
 
+def _term_rows(total: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(total.any(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array([row.tobytes() for row in total[used]], pa.binary())], names=["term", "part"])
+
+
+def _added(shape: tuple[int, int]):
+    """Sums the rows of each term."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for term, part in zip(batch.column("term").to_pylist(), batch.column("part").to_pylist()):
+                total[term] += np.frombuffer(part)
+        yield _term_rows(total)
+
+    return add
+
+
+def _corpus_times(docs: DataFrame, terms: Terms, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'A times ``basis`` over the passages A of all documents; only the sum comes to the driver."""
+    kind = "term long, part binary"
+    parts = docs.select("text").mapInArrow(_gram_times(terms, idf, basis), kind)
+    total = np.zeros(basis.shape, dtype=np.float32)
+    for row in parts.repartition(8, "term").mapInArrow(_added(basis.shape), kind).collect():
+        total[row["term"]] = np.frombuffer(row["part"])
+    return total
+
+
 def fit(docs: DataFrame, ids: Sequence[int], texts: Sequence[str]) -> Index | None:
     """Index a block of benchmark items; ``None`` if they have no words."""
     words, counts = plain_word_hashes(texts)
@@ -94,14 +125,11 @@ def fit(docs: DataFrame, ids: Sequence[int], texts: Sequence[str]) -> Index | No
     rows = np.zeros((len(items), len(terms)), dtype=np.float32)
     for row, item in zip(rows, items):
         np.add.at(row, item, idf[item])
-    chosen = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    sample = docs.join(F.broadcast(chosen), "id", "left_semi").select("text").repartition(8).checkpoint()
     basis = np.random.default_rng(11).standard_normal((len(terms), min(LATENT, len(terms)))).astype(np.float32)
     for _ in range(POWER_ROUNDS):
-        parts = [np.frombuffer(r["part"], np.float32) for r in sample.mapInArrow(_gram_times(terms, idf, basis), "part binary").collect()]
-        corpus = sum((p.reshape(basis.shape) for p in parts), np.zeros_like(basis))
+        corpus = _corpus_times(docs, terms, idf, basis)
         own = rows.T @ (rows @ basis)
-        # Benchmark items weigh as much as the sample, or the space would not tell them apart.
+        # Benchmark items weigh as much as the corpus, or the space would not tell them apart.
         basis = np.linalg.qr(own + corpus * (np.linalg.norm(own) / max(np.linalg.norm(corpus), 1e-9)))[0]
     vectors = rows @ basis
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)

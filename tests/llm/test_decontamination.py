@@ -1,6 +1,10 @@
 import random
 
-from daypulse.llm.decontamination import common_subsequence, contaminated, without_benchmark
+import numpy as np
+
+from daypulse.llm.decontamination import STEP_WORDS, _corpus_times, common_subsequence, contaminated, without_benchmark
+from daypulse.llm.terms import Terms
+from daypulse.llm.words import plain_word_hashes
 
 
 def test_common_subsequence_equals_the_table_method():
@@ -46,6 +50,23 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_left_alone(spark):
     assert clean.columns == docs.columns and clean.count() == 303 - len({i for i, _ in truth})
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(30)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 90))) for _ in range(2500)]
+    terms = Terms(plain_word_hashes([" ".join(words[:20])])[0])
+    idf = np.linspace(0.5, 2, len(terms)).astype(np.float32)
+    basis = np.random.default_rng(4).standard_normal((len(terms), 6)).astype(np.float32)
+    passages = []
+    for text in texts:
+        for i in range(0, len(text.split()), STEP_WORDS):
+            found = terms.find(plain_word_hashes([" ".join(text.split()[i : i + STEP_WORDS])])[0])[1]
+            passages.append(np.bincount(found, minlength=len(terms)) * idf)
+    a = np.array(passages, float)
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(5)
+    assert np.allclose(_corpus_times(docs, terms, idf, basis), a.T @ (a @ basis), rtol=1e-3, atol=1e-3 * len(a))
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     item = "what is the tallest lighthouse on the northern coast"
     rows = [(1, f"asked {item} again"), (1, "a clean text"), (None, f"asked {item} again"), (None, "another clean text"), (2, None)]
