@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from daypulse.llm import decontamination
 from daypulse.llm.decontamination import STEP_WORDS, _corpus_times, common_subsequence, contaminated, without_benchmark
 from daypulse.llm.terms import Terms
 from daypulse.llm.words import plain_word_hashes
@@ -75,6 +76,20 @@ def test_rows_are_judged_by_their_own_text(spark):
     assert {tuple(r) for r in without_benchmark(docs, benchmark).collect()} == {rows[1], rows[3], rows[4]}
 
 
+def test_documents_are_cleaned_with_a_space_fitted_on_all_of_them(spark, monkeypatch):
+    fitted = []
+
+    def counted(docs, *others):
+        fitted.append(docs.count())
+        return _corpus_times(docs, *others)
+
+    monkeypatch.setattr(decontamination, "_corpus_times", counted)
+    docs = spark.range(1500).selectExpr("id as doc_id", "concat('some words on lighthouse ', id) as text")
+    benchmark = spark.createDataFrame([(5, "what is the tallest lighthouse on the northern coast")], "item_id long, text string")
+    assert without_benchmark(docs, benchmark).count() == 1500
+    assert set(fitted) == {1500}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words here")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
