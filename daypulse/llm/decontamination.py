@@ -31,6 +31,8 @@ STEP_WORDS = 32
 BLOCK_ITEMS = 500
 LATENT = 128
 POWER_ROUNDS = 2
+# Passages of one term that are summed together before the rest of it.
+RUN = 16
 COSINE = 0.35
 COPY_SHARE = 0.75
 PARAPHRASE_SHARE = 0.5
@@ -58,6 +60,23 @@ def _steps(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(text)), np.diff(first, append=counts.sum())), text, first
 
 
+def _sums(vectors: np.ndarray, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of ``vectors[rows]`` from each of ``begins`` to the next.
+
+    All sums get their first vector, then all that have one their second, and
+    so on, which is several times as fast as ``np.add.reduceat`` on short runs.
+    """
+    sizes = np.diff(begins, append=len(rows))
+    order = np.argsort(-sizes, kind="stable")
+    firsts = begins[order]
+    sums = vectors[rows[firsts]]
+    for place, n in enumerate(np.searchsorted(-sizes[order], -np.arange(1, sizes.max())).tolist(), 1):
+        sums[:n] += vectors[rows[firsts[:n] + place]]
+    placed = np.empty_like(sums)
+    placed[order] = sums
+    return placed
+
+
 def _gram_times(terms: Terms, idf: np.ndarray, basis: np.ndarray):
     """Sums A'A times ``basis`` over the passages A of a task, in one row for each term that occurs."""
     weighted = idf[:, None] * basis
@@ -73,11 +92,16 @@ def _gram_times(terms: Terms, idf: np.ndarray, basis: np.ndarray):
                     continue
                 step = _steps(counts)[0][places]
                 begins = np.flatnonzero(np.diff(step, prepend=-1))
-                passages = np.add.reduceat(weighted[found], begins, axis=0)
+                passages = _sums(weighted, found, begins)
                 passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(step)))
                 order = np.argsort(found, kind="stable")
-                firsts = np.flatnonzero(np.diff(found[order], prepend=-1))
-                total[found[order[firsts]]] += np.add.reduceat(passages[passage[order]], firsts, axis=0)
+                ordered = found[order]
+                firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+                # Frequent terms are summed in short runs first.
+                nth = np.arange(len(order)) - np.repeat(firsts, np.diff(firsts, append=len(order)))
+                runs = np.flatnonzero(nth % RUN == 0)
+                parts = _sums(passages, passage[order], runs)
+                total[ordered[firsts]] += np.add.reduceat(parts, np.searchsorted(runs, firsts), axis=0)
         yield _term_rows(total * idf[:, None])
 
     return multiply
@@ -153,6 +177,7 @@ def common_subsequence(item: Sequence[int], words: Sequence[int]) -> int:
 def _matches(index: Index):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.zeros(len(index.terms), dtype=bool)
+        lengths = np.array([len(item) for item in index.items])
         for batch in batches:
             ids, texts = batch.column("id").to_pylist(), batch.column("text").to_pylist()
             found: dict[tuple[int, int], tuple] = {}
@@ -165,17 +190,19 @@ def _matches(index: Index):
                 step = step_of[places]
                 begins = np.flatnonzero(np.diff(step, prepend=-1))
                 sums = np.zeros((len(text_of), index.term_vectors.shape[1]), dtype=np.float32)
-                sums[step[begins]] = np.add.reduceat(index.term_vectors[terms], begins, axis=0)
+                sums[step[begins]] = _sums(index.term_vectors, terms, begins)
                 joined = text_of[1:] == text_of[:-1]
                 sums[:-1][joined] += sums[1:][joined]
                 sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 ends = np.cumsum(counts)
                 cosines = sums @ index.item_vectors.T
-                for passage, k in np.argwhere(cosines >= COSINE).tolist():
-                    text, item = int(text_of[passage]), index.items[k]
-                    low = max(int(first[passage]) - len(item), int(ends[text] - counts[text]))
-                    high = min(int(first[passage]) + 2 * STEP_WORDS + len(item), int(ends[text]))
-                    near = terms[slice(*np.searchsorted(places, (low, high)))]
+                passages, likely = np.nonzero(cosines >= COSINE)
+                texts_of = text_of[passages]
+                low = np.maximum(first[passages] - lengths[likely], (ends - counts)[texts_of])
+                high = np.minimum(first[passages] + 2 * STEP_WORDS + lengths[likely], ends[texts_of])
+                around = np.searchsorted(places, low), np.searchsorted(places, high)
+                for passage, k, text, i, j in zip(*(x.tolist() for x in (passages, likely, texts_of, *around))):
+                    item, near = index.items[k], terms[i:j]
                     # Words that are there at all bound the subsequence, at little cost.
                     present[near] = True
                     possible = np.count_nonzero(present[item]) / len(item)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from daypulse.llm import decontamination
-from daypulse.llm.decontamination import STEP_WORDS, _corpus_times, common_subsequence, contaminated, without_benchmark
+from daypulse.llm.decontamination import STEP_WORDS, _corpus_times, _sums, common_subsequence, contaminated, without_benchmark
 from daypulse.llm.terms import Terms
 from daypulse.llm.words import plain_word_hashes
 
@@ -68,6 +68,13 @@ def test_the_latent_space_is_fitted_on_every_passage(spark):
     assert np.allclose(_corpus_times(docs, terms, idf, basis), a.T @ (a @ basis), rtol=1e-3, atol=1e-3 * len(a))
 
 
+def test_runs_of_any_length_are_summed():
+    rng = np.random.default_rng(5)
+    vectors, rows = rng.integers(0, 9, (50, 4)).astype(np.float32), rng.integers(0, 50, 400)
+    for begins in ([0], [0, 1, 2, 5, 300, 399], sorted({0, *rng.integers(0, 400, 90).tolist()})):
+        assert np.array_equal(_sums(vectors, rows, np.array(begins)), np.add.reduceat(vectors[rows], begins, axis=0))
+
+
 def test_rows_are_judged_by_their_own_text(spark):
     item = "what is the tallest lighthouse on the northern coast"
     rows = [(1, f"asked {item} again"), (1, "a clean text"), (None, f"asked {item} again"), (None, "another clean text"), (2, None)]
