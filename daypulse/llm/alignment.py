@@ -2,11 +2,8 @@
 
 Every text is encoded whole by both vocabularies. Both lists of tokens spell
 the same bytes, so the byte offsets at which a token of either list ends cut
-them into groups, and the two tokens that end there are linked. Tokens marked
-with a leading space are anchors: where both lists have one at the same
-offset, the text is cut into windows, mostly single words. Windows are aligned
-on their token ids alone, and the results are remembered by those ids, since
-words come back again and again.
+them into groups, and the two tokens that end there are linked. The offsets of
+many texts are compared at a time, as whole arrays.
 
 How often each pair of ids is linked in the whole corpus is counted from the
 distinct pairs of each slice of texts. The counts then go out to all tasks in
@@ -20,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORD = re.compile(" *[^ ]+| +")
 # Characters of the texts that are aligned together.
 SLICE_CHARACTERS = 1_000_000
-# What each task remembers, some 50 MB each.
+# What each task remembers, some 50 MB.
 REMEMBERED_WORDS = 1 << 18
-REMEMBERED_WINDOWS = 1 << 17
 # Pairs of ids whose counts are in memory at a time, some 50 MB.
 COUNTED_PAIRS = 1 << 21
 
@@ -102,10 +98,15 @@ class PieceTokens:
 
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of words with the spaces before them; None where they spell something else."""
-        for word, ids in zip(words, self.model.encode([w[1:] for w in words], num_threads=1)):
-            ids = ids or self.last_space
-            spelled = b"".join(map(self.tokens.__getitem__, ids)) == word.encode("utf-8", "surrogatepass")
-            self.words[word] = np.array(ids, np.int32).tobytes() if spelled else None
+        found = [ids or self.last_space for ids in self.model.encode([w[1:] for w in words], num_threads=1)]
+        flat = list(chain.from_iterable(found))
+        raw, ends = np.array(flat, np.int32).tobytes(), accumulate(map(len, found))
+        self.words.update(zip(words, [raw[4 * i : 4 * j] for i, j in pairwise(chain([0], ends))]))
+        # All together first: no word takes over characters of the next one, as each begins with its own spaces.
+        if b"".join(map(self.tokens.__getitem__, flat)) != "".join(words).encode("utf-8", "surrogatepass"):
+            for word, ids in zip(words, found):
+                if b"".join(map(self.tokens.__getitem__, ids)) != word.encode("utf-8", "surrogatepass"):
+                    self.words[word] = None
 
     def encode(self, text: str) -> np.ndarray | None:
         """Token ids of the text after a space; None if they do not spell it."""
@@ -126,24 +127,30 @@ def _shared(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Aligner:
-    """Both vocabularies and the windows seen so far."""
+    """Both vocabularies, and how their tokens are written."""
 
     def __init__(self, byte_file: str, piece_file: str):
         self.sides = ByteTokens(byte_file), PieceTokens(piece_file)
         self.lengths = [np.array([len(t) for t in side.tokens]) for side in self.sides]
-        self.spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self.sides]
         # How each token is written inside and at the end of its side of a group.
         self.written = [f"{i}{sign}" for side, end in zip(self.sides, "|;") for i in range(len(side.tokens)) for sign in (",", end)]
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def align_windows(self, windows: Sequence[tuple[bytes, bytes]]) -> None:
-        """Remember the groups, as ``a1,a2|b1;``, and the linked pairs of windows given by their ids.
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of each side; none if side B does not spell the text."""
+        if not text or (b := self.sides[1].encode(text)) is None:
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
+        return self.sides[0].encode(text), b
 
-        Both sides of a window spell equally many bytes, so all of them can be aligned as one text.
-        """
-        ids = [np.frombuffer(b"".join(side), np.int32) for side in zip(*windows)]
+    def align(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], list[np.ndarray]]:
+        """For each text, the numbers of tokens on both sides, its groups and its links."""
+        lists = list(zip(*map(self.encode, texts)))
+        counts = [np.array([len(ids) for ids in side]) for side in lists]
+        ids = [np.concatenate(side) for side in lists]
+        if not len(ids[0]):
+            return *counts, [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
+        # Both sides of a text spell equally many bytes, so all texts can be aligned as one.
         last = _shared(*(np.cumsum(n[i]) for n, i in zip(self.lengths, ids)))
-        links = ((ids[0][last[0]].astype(np.int64) << 32) | ids[1][last[1]]).tobytes()
+        links = (ids[0][last[0]].astype(np.int64) << 32) | ids[1][last[1]]
 
         # Write the tokens group by group, those of side A first.
         is_last = [np.zeros(len(i), bool) for i in ids]
@@ -156,41 +163,9 @@ class Aligner:
             parts[np.arange(len(ids[side])) + before[side]] = first + 2 * ids[side] + is_last[side]
         written = list(map(self.written.__getitem__, parts.tolist()))
 
-        sizes = [np.cumsum([len(w[side]) // 4 for w in windows]) for side in (0, 1)]
-        texts = pairwise([0, *(sizes[0] + sizes[1]).tolist()])
-        linked = pairwise([0, *(np.searchsorted(last[0], sizes[0]) * 8).tolist()])
-        for window, (i, j), (p, q) in zip(windows, texts, linked):
-            self.windows[window] = "".join(written[i:j]), links[p:q]
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of each side; none if side B does not spell the text."""
-        if not text or (b := self.sides[1].encode(text)) is None:
-            return np.zeros(0, np.int32), np.zeros(0, np.int32)
-        return self.sides[0].encode(text), b
-
-    def align(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, list[str], list[np.ndarray]]:
-        """For each text, the numbers of tokens on both sides, its groups and its links."""
-        lists = list(zip(*map(self.encode, texts)))
-        counts = [np.array([len(ids) for ids in side]) for side in lists]
-        flat = [np.concatenate(side) for side in lists]
-        if not len(flat[0]):
-            return *counts, [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
-        starts = [np.cumsum(n[ids]) - n[ids] for n, ids in zip(self.lengths, flat)]
-        # Every text begins with a space on both sides, so each is cut from the next.
-        marked = [np.flatnonzero(spaced[ids]) for spaced, ids in zip(self.spaced, flat)]
-        anchors = _shared(*(s[m] for s, m in zip(starts, marked)))
-        cuts = [np.append(m[x], len(s)) * 4 for m, x, s in zip(marked, anchors, starts)]
-        keys = list(zip(*([raw[i:j] for i, j in pairwise(c.tolist())] for raw, c in zip((f.tobytes() for f in flat), cuts))))
-        if len(self.windows) > REMEMBERED_WINDOWS:
-            self.windows = {}
-        if new := set(keys).difference(self.windows):
-            self.align_windows(list(new))
-        windows = [self.windows[k] for k in keys]
-
-        ends = np.searchsorted(cuts[0], np.cumsum(counts[0]) * 4)
-        groups = ["".join([w[0] for w in windows[i:j]])[:-1] for i, j in pairwise([0, *ends.tolist()])]
-        links = [np.frombuffer(b"".join([w[1] for w in windows[i:j]]), np.int64) for i, j in pairwise([0, *ends.tolist()])]
-        return *counts, groups, links
+        ends = np.cumsum(counts[0])
+        groups = ["".join(written[i:j])[:-1] for i, j in pairwise([0, *(ends + np.cumsum(counts[1])).tolist()])]
+        return *counts, groups, np.split(links, np.searchsorted(last[0], ends[:-1]))
 
 
 @lru_cache(maxsize=1)

@@ -82,3 +82,15 @@ def test_merges_out_of_order_are_refused(tmp_path):
     path.write_text('{"added_tokens": [], "model": {"vocab": {"a": 0, "ab": 2, "aa": 1}, "merges": ["a b", "a a"]}}')
     with pytest.raises(ValueError, match="merges"):
         Aligner(str(path), FILES[1])
+
+
+def test_texts_are_aligned_together_as_alone():
+    # Made up for the test: pieces cannot spell the sign that they write for a space.
+    texts = ["one two", None, "a▁b c", "", "three, four ①", "two  one", "x"]
+    aligner = Aligner(*FILES)
+    together = [tuple(map(str, row[:3])) + (row[3].tolist(),) for row in zip(*aligner.align(texts))]
+    alone = [[x[0] for x in aligner.align([text])] for text in texts]
+    assert together == [tuple(map(str, row[:3])) + (row[3].tolist(),) for row in alone]
+    assert [row[0] == "0" for row in together] == [False, True, True, True, False, False, False]
+    words = aligner.sides[1].words
+    assert words[" a▁b"] is None and words[" c"] and words[" four"]
