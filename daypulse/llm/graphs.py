@@ -28,21 +28,24 @@ def _towards_smallest(links: DataFrame, smaller_side: bool) -> DataFrame:
     return moved.where("high > low").distinct()
 
 
+def _unfinished(stars: DataFrame) -> DataFrame:
+    """Nodes that are linked to several smaller ones, or to a smaller and a larger one."""
+    ends = stars.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(stars.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node; a component is its smallest node.
 
     ``links`` has two long columns. The graph is folded into stars by turns on
-    either side of each node until it no longer changes, which takes a number
+    either side of each node until only stars are left, which takes a number
     of turns logarithmic in its size. Every turn is saved by ``checkpoint``.
     """
     first, second = links.columns
     ends = F.col(f"`{first}`"), F.col(f"`{second}`")
     stars = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low").distinct()
-    stars, seen = stars.checkpoint(), None
-    while True:
-        state = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == seen:
-            return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
-                stars.select("low", "low").distinct()
-            )
-        stars, seen = _towards_smallest(_towards_smallest(stars, False), True).checkpoint(), state
+    stars = stars.checkpoint()
+    while not _unfinished(stars).isEmpty():
+        stars = _towards_smallest(_towards_smallest(stars, False), True).checkpoint()
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).union(stars.select("low", "low").distinct())

@@ -342,8 +342,10 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     once = rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", "tie").alias("row"))
     rows = rows.join(repeated, "key", "left_anti").select("key", "row").union(once)
 
-    groups = near_duplicates(rows.select("key", "row.text"), "key")
-    members = groups.where("n_shingles > 0").join(rows.select("key", "row.doc_id"), "key")
+    # Saved, as each search for pairs reads the texts again and would repeat the joins above.
+    texts = saved(rows.select("key", "row.doc_id", "row.text"), "distinct-rows")
+    groups = near_duplicates(texts, "key")
+    members = saved(groups.where("n_shingles > 0").join(texts.select("key", "doc_id"), "key"), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
     firsts = members.groupBy("component_id").agg(first).select("first.key")
     others = members.join(firsts, "key", "left_anti").select("key")

@@ -1,5 +1,6 @@
 import random
 
+from daypulse.llm import graphs, neardup
 from daypulse.llm.graphs import connected
 from daypulse.llm.neardup import near_duplicates, without_near_duplicates
 
@@ -77,3 +78,22 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
+
+
+def test_finished_stars_are_not_folded_again(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_towards_smallest", None)
+    links = spark.createDataFrame([(1, 5), (6, 1), (1, 7), (2, 8), (2, 8)], "a long, b long")
+    assert sorted(map(tuple, connected(links).collect())) == [(1, 1), (2, 2), (5, 1), (6, 1), (7, 1), (8, 2)]
+
+
+def test_rows_are_told_apart_once_and_not_in_every_search(spark, monkeypatch):
+    plans = []
+
+    def watched(df, key):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return near_duplicates(df, key)
+
+    monkeypatch.setattr(neardup, "near_duplicates", watched)
+    df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (2, "a b c"), (3, "d")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in without_near_duplicates(df).collect()) == [1, 3]
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
