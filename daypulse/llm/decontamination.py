@@ -94,7 +94,8 @@ def _gram_times(terms: Terms, idf: np.ndarray, basis: np.ndarray):
                 begins = np.flatnonzero(np.diff(step, prepend=-1))
                 passages = _sums(weighted, found, begins)
                 passage = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(step)))
-                order = np.argsort(found, kind="stable")
+                # Small numbers are sorted several times as fast.
+                order = np.argsort(found.astype(np.uint16) if len(terms) <= 1 << 16 else found, kind="stable")
                 ordered = found[order]
                 firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
                 # Frequent terms are summed in short runs first.

@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
 
 from daypulse.llm import decontamination
 from daypulse.llm.decontamination import STEP_WORDS, _corpus_times, _sums, common_subsequence, contaminated, without_benchmark
 from daypulse.llm.terms import Terms
-from daypulse.llm.words import plain_word_hashes
+from daypulse.llm.words import plain_word_hashes, word_hashes
 
 
 def test_common_subsequence_equals_the_table_method():
@@ -104,3 +105,20 @@ def test_empty_tables(spark):
     assert contaminated(docs, none).collect() == []
     assert contaminated(docs.limit(0), some).collect() == []
     assert len(contaminated(docs, some).collect()) == 1
+
+
+def test_words_of_any_length_have_the_same_hash_in_both_ways():
+    text = " ".join(("Aé漢x" * 40)[:n] for n in range(1, 120))
+    words, counts = plain_word_hashes(["", text, None, f"{text}."])
+    assert counts.tolist() == [0, 119, 0, 119]
+    assert np.array_equal(words, np.tile(word_hashes(text, lower=True), 2))
+
+
+def test_hashing_makes_no_numbers_for_each_character():
+    text = "several plain words of the usual length " * 5000
+    plain_word_hashes([text])
+    tracemalloc.start()
+    plain_word_hashes([text])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * len(text)
