@@ -80,6 +80,23 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}}
 
 
+def test_links_that_tasks_hold_apart_are_folded_together(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 4), (None, 5)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(map(tuple, connected(spark.createDataFrame(links, "a long, b long")).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == [(i, 0) for i in range(41)] + [(i, 100) for i in range(100, 160)]
+
+
+def test_a_small_graph_is_joined_up_in_its_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_towards_smallest", None)
+    links = [(i, i + 1) for i in range(-5, 300)] + [(1000 - i, 999 - i) for i in range(300)] + [(0, 2), (2, 0)]
+    got = {r["node"]: r["component"] for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: -5 if i < 400 else 700 for i in [*range(-5, 301), *range(700, 1001)]}
+
+
 def test_finished_stars_are_not_folded_again(spark, monkeypatch):
     monkeypatch.setattr(graphs, "_towards_smallest", None)
     links = spark.createDataFrame([(1, 5), (6, 1), (1, 7), (2, 8), (2, 8)], "a long, b long")
